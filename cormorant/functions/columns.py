@@ -49,8 +49,8 @@ def trim_upper(c) -> Column:
 
 
 def squash_spaces(c) -> Column:
-    """Trim and turn inner runs of white space into one space."""
-    return F.regexp_replace(F.trim(_col(c)), r"\s+", " ")
+    """Trim white space at both ends and turn inner runs of it into one space."""
+    return F.regexp_replace(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), r"\s+", " ")
 
 
 def flight_event_ts(year: int = 2024, mon="mon", dom="dom", depart="depart") -> Column:
