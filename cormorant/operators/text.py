@@ -89,6 +89,20 @@ def sparse_entries(df: DataFrame, vec: str, keys: list[str], index_col: str = "b
               .select(*keys, F.col("__e.i").cast("int").alias(index_col), F.col("__e.x").alias(value_col)))
 
 
-__all__ = ["PUNCTUATION_PATTERN", "clean_text", "clean_text_expr", "english_stop_words", "hashed_term_counts",
+__all__ = ["PUNCTUATION_PATTERN", "tf_idf_entries", "clean_text", "clean_text_expr", "english_stop_words", "hashed_term_counts",
            "hashing_stage", "idf_stage", "remove_stop_words", "sparse_entries", "stop_word_remover",
            "tokenize", "tokens_expr", "vector_to_array"]
+
+
+def tf_idf_entries(counts: DataFrame, doc: str, term: str, count: str, n_docs, out: str = "weight") -> DataFrame:
+    """Weight (doc, term, count) entries by ln((n_docs + 1) / (df + 1)).
+
+    ``df`` is the number of documents with a positive count of the term;
+    ``n_docs`` may be a number or a scalar column.
+    """
+    n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    dfreq = counts.where(F.col(count) > 0).groupBy(term).agg(F.count_distinct(doc).alias("__df"))
+    return (counts.join(dfreq, term, "left")
+                  .withColumn(out, F.col(count) * F.ln((n + F.lit(1)).cast("double")
+                                                       / (F.coalesce(F.col("__df"), F.lit(0)) + F.lit(1))))
+                  .select(doc, term, out))

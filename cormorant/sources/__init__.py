@@ -2,5 +2,5 @@
 
 from cormorant.sources.files import (
     load_table, read_csv, read_csv_inferred, read_csv_typed, read_parquet,
-    read_text_records, sql_over_tables, write_json, write_parquet,
+    read_text_records, sql_over_tables, table_stream, write_json, write_parquet,
 )

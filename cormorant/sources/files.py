@@ -88,3 +88,19 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def sql_over_tables(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     """Run SQL in which ``{name}`` placeholders refer to the given DataFrames."""
     return spark.sql(text, **tables)
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType | str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the table ``name`` as a file stream with a declared schema.
+
+    New files landing as ``<base_dir>/<name>.parquet`` (a file, or a folder
+    of part files) are picked up batch by batch; the checkpoint of the
+    consuming query records which files were read.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # The last character as a one-letter class makes the path a glob, which
+    # the file stream source accepts for a single file as well as a folder.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")

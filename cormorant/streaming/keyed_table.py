@@ -1,0 +1,105 @@
+"""A table kept one row per key, maintained by idempotent batch upserts.
+
+Layout under ``path``: committed snapshots ``v=<n>/`` (Parquet) and a
+commit log ``_commits/<n>.json`` listing every applied batch id.  A batch
+is merged with the latest committed snapshot, the result is written as the
+next snapshot, and only then is the commit file created (write to a
+temporary name, then rename).  A batch whose id is already in the log is
+skipped, so replays after a failure or a restart never double count; an
+interrupted write leaves an uncommitted folder that the next attempt
+overwrites.
+
+Each merge rewrites the table from the previous snapshot, so its cost
+grows with the table, not the batch; lineage never grows because every
+snapshot is read back from files.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Reducer = Callable[[DataFrame], DataFrame]
+
+
+def latest_by(keys: Sequence[str], version: str) -> Reducer:
+    """Merge rule: per key keep the row with the greatest ``version`` (ties are identical rows)."""
+    def reduce(df: DataFrame) -> DataFrame:
+        rest = [c for c in df.columns if c not in keys and c != version]
+        best = df.groupBy(*keys).agg(F.max(F.struct(version, *rest)).alias("__b"))
+        return best.select(*keys, *[F.col(f"__b.{c}").alias(c) for c in df.columns if c not in keys]).select(
+            *df.columns)
+    return reduce
+
+
+def summed(keys: Sequence[str], value: str) -> Reducer:
+    """Merge rule: per key the sum of non-null values (null when all are null)."""
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.sum(value).alias(value))
+    return reduce
+
+
+class KeyedTable:
+    """A keyed table under ``path`` merged batch by batch with ``reducer``."""
+
+    def __init__(self, spark: SparkSession, path: str, reducer: Reducer):
+        self.spark, self.path, self.reducer = spark, path.rstrip("/"), reducer
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # -- commit log ---------------------------------------------------
+    def _commits(self) -> list[int]:
+        d = self._Path(f"{self.path}/_commits")
+        if not self._fs.exists(d):
+            return []
+        return sorted(int(s.getPath().getName()[:-5]) for s in self._fs.listStatus(d)
+                      if s.getPath().getName().endswith(".json"))
+
+    def _read_commit(self, n: int) -> dict:
+        stream = self._fs.open(self._Path(f"{self.path}/_commits/{n:08d}.json"))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def _write_commit(self, n: int, info: dict) -> None:
+        tmp = self._Path(f"{self.path}/_commits/.{n:08d}.json.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(info).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, self._Path(f"{self.path}/_commits/{n:08d}.json")):
+            raise RuntimeError(f"could not commit version {n} of {self.path}")
+
+    def version(self) -> int:
+        c = self._commits()
+        return c[-1] if c else 0
+
+    def applied_batches(self) -> set[str]:
+        v = self.version()
+        return set(self._read_commit(v)["batches"]) if v else set()
+
+    # -- reading and merging -----------------------------------------
+    def read(self) -> DataFrame | None:
+        """The latest committed snapshot, or None before the first commit."""
+        v = self.version()
+        return self.spark.read.parquet(f"{self.path}/v={v:08d}") if v else None
+
+    def upsert(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge ``batch`` unless it was applied before; True when it was applied now."""
+        v = self.version()
+        info = self._read_commit(v) if v else {"batches": []}
+        if batch_id in info["batches"]:
+            return False
+        current = self.read()
+        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
+        merged = self.reducer(rows)
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={v + 1:08d}")
+        self._write_commit(v + 1, {"version": v + 1, "batches": info["batches"] + [batch_id]})
+        return True

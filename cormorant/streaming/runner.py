@@ -1,0 +1,36 @@
+"""Running micro-batch streams into keyed tables."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cormorant.streaming.keyed_table import KeyedTable
+
+log = logging.getLogger(__name__)
+
+
+def run_upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
+                      prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+                      output_mode: str = "append", available_now: bool = True, name: str = "stream"):
+    """Feed every micro-batch of ``stream`` into ``table`` and wait for the input to be consumed.
+
+    The stream checkpoint records which input was read; the table's commit
+    log records which batch ids were merged, so a batch replayed after a
+    failure is skipped instead of counted twice.  Returns the finished
+    query (its ``recentProgress`` holds observed metrics).
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch, batch_id) if prepare else batch
+        applied = table.upsert(rows, f"{name}:{batch_id}")
+        if not applied:
+            log.info("%s: batch %d already merged, skipped", name, batch_id)
+
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    query.awaitTermination()
+    return query
