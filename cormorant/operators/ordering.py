@@ -10,13 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _range_buckets(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
+    """Range-partition on ``order`` and tag rows with their range.
+
+    The tagged rows are persisted: the per-range counts and the numbering
+    inside each range must see the same range of every row, and separately
+    planned exchanges may coalesce ranges differently.  A lost cached block
+    is recomputed through the same exchange (same range bounds), so the
+    tags stay consistent.
+    """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+    return (df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _bucket_offsets(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
@@ -110,6 +120,8 @@ def running_sums_within(df: DataFrame, by: Sequence[str], order: Sequence[Column
     """
     by_cols = [F.col(b).asc() for b in by]
     run = global_running_sums(df, by_cols + list(order), values, buckets, inclusive)
+    if not by:
+        return run
     totals = df.groupBy(*by).agg(*[F.sum(v).alias(k) for k, v in values.items()])
     offsets = global_running_sums(totals, by_cols, {f"__g_{k}": F.col(k) for k in values}, buckets, False)
     offsets = offsets.select(*by, *[F.col(f"__g_{k}") for k in values])
