@@ -46,10 +46,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
     ranged = _range_buckets(df, order, buckets)
     offsets = _bucket_offsets(ranged, {"n": F.count(F.lit(1))})
     w = Window.partitionBy("__bucket").orderBy(*order)
-    return (ranged.withColumn("__rn", F.row_number().over(w))
+    return (ranged.withColumn("__local_rn", F.row_number().over(w))
                   .join(F.broadcast(offsets), "__bucket")
-                  .withColumn(name, (F.col("__off_n") + F.col("__rn") + F.lit(start - 1)).cast("bigint"))
-                  .drop("__bucket", "__rn", "__off_n"))
+                  .withColumn(name, (F.col("__off_n") + F.col("__local_rn") + F.lit(start - 1)).cast("bigint"))
+                  .drop("__bucket", "__local_rn", "__off_n"))
 
 
 def global_running_sums(df: DataFrame, order: Sequence[Column], values: dict[str, Column],
