@@ -74,6 +74,29 @@ def hashed_term_counts(df: DataFrame, col: str = "terms", buckets: int = 1024,
     return hashing_stage(col, out, buckets, binary).transform(df)
 
 
+def term_buckets(terms: DataFrame, term: str = "term", buckets: int = 1024) -> DataFrame:
+    """The hash bucket of each distinct term, exactly as :class:`HashingTF` assigns it.
+
+    Each distinct term is hashed once (as a one-term document), so the
+    per-document work is an equi-join on the term instead of expanding a
+    ``buckets``-wide vector per document.
+    """
+    vocab = terms.select(term).where(F.col(term).isNotNull()).distinct()
+    one = vocab.select(term, F.array(F.col(term)).alias("__one"))
+    hashed = HashingTF(inputCol="__one", outputCol="__v", numFeatures=buckets).transform(one)
+    return hashed.select(term, (F.array_position(vector_to_array(F.col("__v")), 1.0) - 1).cast("int").alias("bucket"))
+
+
+def term_bucket_counts(docs: DataFrame, doc: str, terms: str, buckets: int = 1024, index_col: str = "bucket",
+                       count_col: str = "count") -> DataFrame:
+    """Per document and hash bucket, the number of its terms in the bucket (as a double)."""
+    tokens = docs.select(doc, F.explode(F.col(terms)).alias("__term"))
+    vocab = term_buckets(tokens, "__term", buckets)
+    return (tokens.join(vocab, "__term")
+                  .groupBy(doc, F.col("bucket").alias(index_col))
+                  .agg(F.count(F.lit(1)).cast("double").alias(count_col)))
+
+
 def idf_stage(col: str = "tf", out: str = "tfidf") -> IDF:
     """Inverse document frequency ln((m + 1) / (df + 1)) weighting stage."""
     return IDF(inputCol=col, outputCol=out)
@@ -89,7 +112,7 @@ def sparse_entries(df: DataFrame, vec: str, keys: list[str], index_col: str = "b
               .select(*keys, F.col("__e.i").cast("int").alias(index_col), F.col("__e.x").alias(value_col)))
 
 
-__all__ = ["PUNCTUATION_PATTERN", "tf_idf_entries", "clean_text", "clean_text_expr", "english_stop_words", "hashed_term_counts",
+__all__ = ["PUNCTUATION_PATTERN", "term_bucket_counts", "term_buckets", "tf_idf_entries", "clean_text", "clean_text_expr", "english_stop_words", "hashed_term_counts",
            "hashing_stage", "idf_stage", "remove_stop_words", "sparse_entries", "stop_word_remover",
            "tokenize", "tokens_expr", "vector_to_array"]
 

@@ -42,14 +42,10 @@ def messages_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.remove_stop_words(messages_tokens(spark, base_dir), "words", "terms").select("sms_id", "terms")
 
 
-def _hashed(spark: SparkSession, base_dir: str, buckets: int = 1024) -> DataFrame:
-    terms = messages_terms(spark, base_dir).where(F.col("terms").isNotNull())
-    return text.hashed_term_counts(terms, "terms", buckets, False, "tf")
-
-
 def messages_hashed_term_counts(spark: SparkSession, base_dir: str, buckets: int = 1024) -> DataFrame:
-    """Per message and hash bucket, the number of its terms in that bucket."""
-    return text.sparse_entries(_hashed(spark, base_dir, buckets), "tf", ["sms_id"], "bucket", "count")
+    """Per message and hash bucket, the number of its terms in that bucket (MurmurHash3, as HashingTF)."""
+    terms = messages_terms(spark, base_dir).where(F.col("terms").isNotNull())
+    return text.term_bucket_counts(terms, "sms_id", "terms", buckets, "bucket", "count")
 
 
 def messages_tf_idf(spark: SparkSession, base_dir: str, buckets: int = 1024) -> DataFrame:

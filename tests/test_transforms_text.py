@@ -162,3 +162,12 @@ def test_embedding_maths(spark):
     assert abs(f[1]["polar_theta"] - math.pi / 2) < 1e-12 and abs(f[2]["polar_theta"] - math.pi / 4) < 1e-12
     assert abs(f[3]["polar_r"] - 1.4142135) < 1e-6 and abs(f[3]["angles"][0] - 3.926990817) < 1e-6
     assert f[4]["first_three"] == [1.0, 2.0, 3.0]
+
+
+def test_term_bucket_counts_equal_hashing_tf(spark):
+    docs = spark.createDataFrame([(1, ["free", "prize", "free", ""]), (2, ["call", "now", "é"]), (3, [])],
+                                 "id long, terms array<string>")
+    a = {(r["id"], r["bucket"]): r["count"] for r in text.term_bucket_counts(docs, "id", "terms", 64).collect()}
+    tf = text.hashed_term_counts(docs, "terms", 64)
+    b = {(r["id"], r["bucket"]): r["count"] for r in text.sparse_entries(tf, "tf", ["id"]).collect()}
+    assert a == b
