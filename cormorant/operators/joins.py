@@ -141,3 +141,13 @@ def complete_pairs(df: DataFrame, user: str, item: str, measure: str, fill=0,
 def align_predictions(actual: DataFrame, predicted: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Pair actual and predicted rows by composite key (inner join)."""
     return actual.join(predicted, list(keys), "inner")
+
+
+def join_rounded_keys(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], scale: int = 5,
+                      how: str = "left") -> DataFrame:
+    """Join on coordinates: left values rounded to ``scale`` places (half up), right text trimmed and read as doubles."""
+    cond = None
+    for lk, rk in keys:
+        c = F.round(left[lk], scale) == F.trim(right[rk]).try_cast("double")
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, how)

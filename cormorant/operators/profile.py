@@ -152,3 +152,16 @@ def bucket_counts(df: DataFrame, col: str, edges: list[float], bucket_col: str,
     if extra_aggs:
         aggs += [a.alias(n) for n, a in extra_aggs.items()]
     return df.groupBy(expr.cast("int").alias(bucket_col)).agg(*aggs)
+
+
+def histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int, bin_col: str = "bin",
+              count_col: str = "count") -> DataFrame:
+    """Rows per equal-width bin of [lo, hi); bin 0 is below lo and bin ``bins + 1`` at or above hi."""
+    x = F.col(col)
+    b = F.when(x < lo, F.lit(0)).when(x >= hi, F.lit(bins + 1)).otherwise(
+        F.least(F.floor((x - F.lit(lo)) / F.lit((hi - lo) / bins)).cast("int") + 1, F.lit(bins)))
+    width = (hi - lo) / bins
+    inner = (F.col(bin_col) >= 1) & (F.col(bin_col) <= bins)
+    counted = df.where(x.isNotNull()).groupBy(b.alias(bin_col)).agg(F.count(F.lit(1)).alias(count_col))
+    return counted.select(bin_col, F.when(inner, F.lit(lo) + (F.col(bin_col) - 1) * F.lit(width)).alias("lo"),
+                          F.when(inner, F.lit(lo) + F.col(bin_col) * F.lit(width)).alias("hi"), count_col)

@@ -279,3 +279,21 @@ def latest_row(df: DataFrame, by: Sequence[str], order: Sequence, cols: Mapping[
     keep = [c for c in df.columns if c not in by]
     best = df.groupBy(*by).agg(F.max_by(F.struct(*keep), F.struct(*order)).alias("__b"))
     return best.select(*by, *[F.col(f"__b.{c}").alias((cols or {}).get(c, c)) for c in keep])
+
+
+def group_by_signature(df: DataFrame, col: str, out: str = "names") -> DataFrame:
+    """Group distinct strings written with the same characters (case-sensitive, nothing trimmed).
+
+    The signature is the string's characters sorted by code point; each
+    group lists its members in ascending order.
+    """
+    vals = df.select(col).where(F.col(col).isNotNull()).distinct()
+    sig = F.array_join(F.array_sort(F.split(F.col(col), "")), "")
+    return (vals.withColumn("signature", sig).groupBy("signature")
+                .agg(F.array_sort(F.collect_list(col)).alias(out))
+                .withColumn("n", F.size(out).cast("int")))
+
+
+def latest_bar(bars: DataFrame, by: Sequence[str], ts: str, tie: str | None = None) -> DataFrame:
+    """The last row of each symbol by time (ties broken by ``tie``, largest wins)."""
+    return latest_row(bars, by, [ts] + ([tie] if tie else []))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import keyed_uniform, squash_spaces
-from cormorant.operators import clean, transforms
+from cormorant.operators import clean, sequences, transforms
 from cormorant.sources import load_table
 
 
@@ -66,11 +66,7 @@ FROM v GROUP BY 1, 2
 
 def voter_name_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names grouped by their sorted characters, such as swapped-letter typos."""
-    names = voters(spark, base_dir).select("voter_name").where(F.col("voter_name").isNotNull()).distinct()
-    sig = F.array_join(F.array_sort(F.split(F.col("voter_name"), "")), "")
-    return (names.withColumn("signature", sig).groupBy("signature")
-                 .agg(F.array_sort(F.collect_list("voter_name")).alias("names"))
-                 .withColumn("n", F.size("names").cast("int")))
+    return sequences.group_by_signature(voters(spark, base_dir), "voter_name", "names")
 
 
 SIGNATURES_SQL = """
