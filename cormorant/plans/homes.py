@@ -507,7 +507,8 @@ def homes_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -
     from cormorant.operators.models import feature_importances
     train, _ = price_model_frames(spark, base_dir)
     model = Pipeline(stages=price_feature_stages() + [_gbt()]).fit(train)
-    return feature_importances(spark, model.stages[-1], MODEL_FEATURES, k)
+    names = [{"city_idx": "city", "school_district_idx": "school_district_number"}.get(f, f) for f in MODEL_FEATURES]
+    return feature_importances(spark, model.stages[-1], names, k)
 
 
 def homes_model_save_score(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

@@ -75,11 +75,16 @@ SELECT text, count(*) AS copies, min(sms_id) AS min_sms_id, count(*) FILTER (WHE
 
 
 def spam_text_stages(buckets: int = 1024, binary: bool = False, reg: float = 0.2):
-    """Clean, tokenize, remove stop words, hash, weight by IDF and classify; every stage fits on training rows."""
+    """Clean, tokenize, remove stop words, hash, weight by IDF and classify; every stage fits on training rows.
+
+    The penalty applies to the IDF weights as they are (no standardization):
+    they already share one scale, and standardizing sparse term columns
+    would let rare terms dominate the penalty.
+    """
     clean = SQLTransformer(statement="SELECT *, regexp_replace(regexp_replace(text, '[_():;,.!?\\\\-0-9]', ' '), "
                                      "' {2,}', ' ') AS clean_text FROM __THIS__")
     hashing = text.hashing_stage("terms", "tf", buckets, binary)
-    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=reg)
+    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=reg, standardization=False)
     stages = [clean, Tokenizer(inputCol="clean_text", outputCol="words"), text.stop_word_remover("words", "terms"),
               hashing, text.idf_stage("tf", "tfidf"), lr]
     return stages, hashing, lr
