@@ -38,9 +38,16 @@ def latest_versions(df: DataFrame, key: str = "listing_id", version: str = "modi
     return best.select(key, *[F.col(f"__b.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 
-def current_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest version of every listing."""
-    return latest_versions(homes(spark, base_dir))
+def current_listings(spark: SparkSession, base_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """The latest version of every listing, optionally only some of its columns.
+
+    Naming the columns keeps the scan to them: the latest-version aggregate
+    packs every carried column into one struct, which Catalyst cannot prune.
+    """
+    h = homes(spark, base_dir)
+    if cols is not None:
+        h = h.select("listing_id", "modified_at", *[c for c in cols if c not in ("listing_id", "modified_at")])
+    return latest_versions(h)
 
 
 CURRENT_SQL = """
@@ -254,7 +261,7 @@ def homes_garage_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def homes_garage_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Support of every set of up to two garage features over current listings."""
-    cur = current_listings(spark, base_dir).select("listing_id", "garage_description")
+    cur = current_listings(spark, base_dir, ["garage_description"]).select("listing_id", "garage_description")
     items = reshape.explode_list(cur, "garage_description", ", ", "item")
     return sequences.itemset_counts(items, ["listing_id"], "item", 2, all_keys=cur)
 
@@ -367,7 +374,7 @@ SELECT listing_id, modified_at, split, cutoff,
 
 def homes_sorted_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current listings numbered 1..n by sale price (highest first, nulls last), then listing id."""
-    cur = current_listings(spark, base_dir).select("listing_id", "sales_close_price")
+    cur = current_listings(spark, base_dir, ["sales_close_price"]).select("listing_id", "sales_close_price")
     order = [F.col("sales_close_price").desc_nulls_last(), F.col("listing_id").asc()]
     return ordering.global_row_number(cur, order, "position").select("position", "listing_id", "sales_close_price")
 
@@ -380,7 +387,7 @@ SELECT row_number() OVER (ORDER BY sales_close_price DESC NULLS LAST, listing_id
 
 def homes_price_rank_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each current listing, the number of same-city sales that closed below its list price."""
-    cur = _norm_city(current_listings(spark, base_dir))
+    cur = _norm_city(current_listings(spark, base_dir, ["city", "sales_close_price", "list_price"]))
     refs = cur.select("city", "sales_close_price")
     probes = cur.select("listing_id", "city", "list_price").where(F.col("list_price").isNotNull())
     return sequences.rank_lookup(refs, probes, ["city"], "sales_close_price", "list_price", "cheaper_sales")
@@ -396,7 +403,7 @@ FROM c p WHERE p.list_price IS NOT NULL
 
 def homes_active_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city, the most listings on the market on one day and the first day reaching it."""
-    cur = _norm_city(current_listings(spark, base_dir)).select(
+    cur = _norm_city(current_listings(spark, base_dir, ["city", "list_date", "off_mkt_date"])).select(
         "city", iso_date("list_date").alias("lo"), iso_date("off_mkt_date").alias("hi"))
     return sequences.peak_interval_load(cur, ["city"], "lo", "hi", None, 1, "peak_active", "peak_day")
 
@@ -420,7 +427,9 @@ def homes_city_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     prices, found with a skew-safe numbering instead of collecting each
     group's prices.
     """
-    cur = with_list_year(_norm_city(current_listings(spark, base_dir))).where(F.col("list_year").isNotNull())
+    cur = with_list_year(_norm_city(current_listings(
+        spark, base_dir, ["city", "list_date", "sales_close_price", "days_on_market"]))).where(
+        F.col("list_year").isNotNull())
     by = ["city", "list_year"]
     base = cur.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"),
                                 F.count("sales_close_price").alias("sales"),
