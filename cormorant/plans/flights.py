@@ -376,7 +376,7 @@ def flights_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
                                          F.lit(int(gbt.getNumTrees)).alias("trees"))))
 
 
-def flights_forest_tuning(spark: SparkSession, base_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
+def flights_forest_tuning(spark: SparkSession, base_dir: str, k: int = 5, parallelism: int | None = None) -> DataFrame:
     """Random-forest feature-subset and depth grid, by k-fold exact ROC area."""
     train, test = _classifier_frames(spark, base_dir)
     rf = RandomForestClassifier(seed=SPLIT_SEED)
@@ -452,7 +452,7 @@ def flights_duration_cv(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     return spark.createDataFrame([(k, float(model.avgMetrics[0]))], "folds int, mean_rmse double")
 
 
-def flights_duration_grid(spark: SparkSession, base_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
+def flights_duration_grid(spark: SparkSession, base_dir: str, k: int = 5, parallelism: int | None = None) -> DataFrame:
     """Penalty-strength by L1-mix grid of the duration model, with the best point's test RMSE."""
     train, test = _duration_split(spark, base_dir)
     lr = LinearRegression(labelCol="duration")
@@ -473,7 +473,7 @@ def flights_duration_staged_model(spark: SparkSession, base_dir: str) -> DataFra
     return fitted.transform(test).select("org", "dow", "km", "duration", "prediction")
 
 
-def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
+def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int | None = None) -> DataFrame:
     """Tuned logistic regression for late departures from month, air time, carrier, destination and plane age."""
     fl = flights(spark, base_dir)
     planes = load_table(spark, base_dir, "planes").select("tailnum", "year")

@@ -107,12 +107,19 @@ def spam_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluate.confusion_matrix(model.transform(test), "label", "prediction", "rows")
 
 
-def spam_text_tuning(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
-    """Buckets x binary x reg x L1-mix grid of the spam pipeline by k-fold exact ROC area."""
+def spam_text_tuning(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int | None = None) -> DataFrame:
+    """Buckets x binary x reg x L1-mix grid of the spam pipeline by k-fold exact ROC area.
+
+    Cleaning, tokens and stop-word removal learn nothing from the data, so
+    they run once on the training rows; hashing, IDF and the classifier are
+    fitted inside every fold.
+    """
     train, _ = spam_frames(spark, base_dir)
     stages, hashing, lr = spam_text_stages()
+    terms = Pipeline(stages=stages[:3]).fit(train).transform(train).select("sms_id", "terms", "label")
+    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
     table, _ = tuning.grid_search(
-        spark, train, None, Pipeline(stages=stages), ExactAUCEvaluator(),
+        spark, terms, None, Pipeline(stages=stages[3:]), ExactAUCEvaluator(),
         {"buckets": (hashing.numFeatures, [1024, 4096, 16384]), "binary": (hashing.binary, [True, False]),
          "reg_param": (lr.regParam, [0.01, 0.1, 1.0, 10.0]), "l1_ratio": (lr.elasticNetParam, [0.0, 0.5, 1.0])},
         {"buckets": "int", "binary": "boolean", "reg_param": "double", "l1_ratio": "double"}, "mean_auc",

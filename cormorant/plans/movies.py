@@ -150,7 +150,7 @@ def movie_ratings_review_recommendations(spark: SparkSession, base_dir: str, use
 
 def movie_ratings_als_tuning(spark: SparkSession, base_dir: str, ranks=(10, 50, 100, 150),
                              iterations=(5, 50, 100, 200), regs=(0.01, 0.05, 0.1, 0.15), k: int = 5,
-                             parallelism: int = 4) -> DataFrame:
+                             parallelism: int | None = None) -> DataFrame:
     """Explicit ALS rank x iterations x reg grid by k-fold RMSE, with the best point's test RMSE."""
     train, test = als_frames(spark, base_dir)
     est = recommend.als("user_id", "movie_id", "rating")
