@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cormorant.operators.ordering import row_number_within
 from cormorant.session import shared_dir
 
 
@@ -25,26 +24,27 @@ def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "par
                      max_levels: int = 1_000_000) -> DataFrame:
     """Root, level and left-to-right position of every node reachable from a root.
 
-    A node whose parent is null or not a node is a root (level 0).  Nodes
-    are ordered within (root, level) by comparing their node paths from
-    the root element by element, which is the order of (parent's
-    position, node id); so positions are computed level by level with no
-    path arrays.  Output: node, root_id, level, pos (0-based).
+    A node whose parent is null or not a node is a root (level 0).  The
+    walk goes down one level per round (a join of the frontier with the
+    child edges, checkpointed), carrying each node's path of node ids from
+    its root.  Positions within (root, level) follow those paths compared
+    element by element, numbered once at the end.  Paths are as long as
+    the depth, so very deep chains cost depth-squared storage.  Output:
+    node, root_id, level, pos (0-based).
     """
     e = edges.select(F.col(node).alias("n"), F.col(parent).alias("p")).where(F.col("n").isNotNull())
-    nodes = e.select("n").distinct()
+    nodes = e.select(F.col("n").alias("__pn")).distinct()
+    with_parent = e.join(nodes, F.col("p") == F.col("__pn"), "left")
     is_root = F.col("p").isNull() | F.col("__pn").isNull()
-    with_parent = e.join(nodes.select(F.col("n").alias("__pn")), F.col("p") == F.col("__pn"), "left")
+    children = _cut(with_parent.where(~is_root).select("n", "p"))
     level0 = with_parent.where(is_root).select("n", F.col("n").alias("root_id"), F.lit(0).alias("level"),
-                                               F.lit(0).cast("bigint").alias("pos"))
-    children = with_parent.where(~is_root).select("n", "p")
+                                               F.array(F.col("n")).alias("path"))
     levels = [_cut(level0)]
     frontier = levels[0]
     for lvl in range(1, max_levels + 1):
-        nxt = (children.join(frontier.select(F.col("n").alias("p"), "root_id", F.col("pos").alias("__ppos")), "p")
-               .select("n", "root_id", "__ppos"))
-        nxt = row_number_within(nxt, ["root_id"], [F.col("__ppos").asc(), F.col("n").asc()], "__rn")
-        nxt = _cut(nxt.select("n", "root_id", F.lit(lvl).alias("level"), (F.col("__rn") - 1).alias("pos")))
+        up = frontier.select(F.col("n").alias("p"), "root_id", F.col("path").alias("__ppath"))
+        nxt = _cut(children.join(up, "p").select(
+            "n", "root_id", F.lit(lvl).alias("level"), F.concat(F.col("__ppath"), F.array(F.col("n"))).alias("path")))
         if nxt.isEmpty():
             break
         levels.append(nxt)
@@ -52,8 +52,9 @@ def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "par
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
+    w = Window.partitionBy("root_id", "level").orderBy("path")
     return out.select(F.col("n").alias(node), "root_id", F.col("level").cast("int").alias("level"),
-                      F.col("pos").cast("bigint").alias("pos"))
+                      (F.row_number().over(w) - 1).cast("bigint").alias("pos"))
 
 
 def hierarchy_depth(levels: DataFrame, node: str = "node_id") -> DataFrame:

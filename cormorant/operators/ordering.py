@@ -10,23 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cormorant.session import shared_dir
+
 
 def _range_buckets(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
     """Range-partition on ``order`` and tag rows with their range.
 
-    The tagged rows are persisted: the per-range counts and the numbering
-    inside each range must see the same range of every row, and separately
-    planned exchanges may coalesce ranges differently.  A lost cached block
-    is recomputed through the same exchange (same range bounds), so the
-    tags stay consistent.
+    The per-range counts and the numbering inside each range must see the
+    same range for every row, but two separately planned reads of one
+    exchange can number its partitions differently.  So the tagged rows are
+    checkpointed once to the shared checkpoint folder and both passes read
+    that copy; it also survives lost executors.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return (df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    shared_dir(df.sparkSession)
+    tagged = df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def _bucket_offsets(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
