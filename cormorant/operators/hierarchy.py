@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cormorant.operators.ordering import row_number_within
 from cormorant.session import shared_dir
 
 
@@ -28,8 +29,10 @@ def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "par
     walk goes down one level per round (a join of the frontier with the
     child edges, checkpointed), carrying each node's path of node ids from
     its root.  Positions within (root, level) follow those paths compared
-    element by element, numbered once at the end.  Paths are as long as
-    the depth, so very deep chains cost depth-squared storage.  Output:
+    element by element, numbered once at the end with the skew-safe
+    range numbering, so even one huge level of one huge tree is spread over
+    many tasks.  Paths are as long as the depth, so very deep chains cost
+    depth-squared storage.  Output:
     node, root_id, level, pos (0-based).
     """
     e = edges.select(F.col(node).alias("n"), F.col(parent).alias("p")).where(F.col("n").isNotNull())
@@ -52,9 +55,9 @@ def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "par
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    w = Window.partitionBy("root_id", "level").orderBy("path")
-    return out.select(F.col("n").alias(node), "root_id", F.col("level").cast("int").alias("level"),
-                      (F.row_number().over(w) - 1).cast("bigint").alias("pos"))
+    numbered = row_number_within(out, ["root_id", "level"], [F.col("path").asc()], "__rn")
+    return numbered.select(F.col("n").alias(node), "root_id", F.col("level").cast("int").alias("level"),
+                           (F.col("__rn") - 1).cast("bigint").alias("pos"))
 
 
 def hierarchy_depth(levels: DataFrame, node: str = "node_id") -> DataFrame:
