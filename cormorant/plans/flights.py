@@ -496,3 +496,29 @@ def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3,
         {"reg_param": (lr.regParam, [i / 100 for i in range(10)]), "l1_ratio": (lr.elasticNetParam, [0.0, 1.0])},
         {"reg_param": "double", "l1_ratio": "double"}, "mean_auc", "test_auc", k=k, parallelism=parallelism)
     return table
+
+
+def flights_plane_age_delay_report(spark: SparkSession, base_dir: str, band_years: int = 5) -> DataFrame:
+    """Delays by plane age band: flights, planes, mean delay and late share per 5-year band.
+
+    Flight rows (repeats included) joined to the plane register; plane age
+    is 2024 minus the build year, banded down to a multiple of
+    ``band_years``.  Rows with an unknown plane or build year are left out.
+    """
+    planes = load_table(spark, base_dir, "planes").select("tailnum", "year").where(F.col("year").isNotNull())
+    fl = flights(spark, base_dir).select("tailnum", "delay").join(joins.bounded_broadcast(planes, 1_000_000),
+                                                                  "tailnum")
+    band = (F.floor((F.lit(2024) - F.col("year")) / band_years) * band_years).cast("int")
+    d = F.col("delay")
+    return fl.groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_distinct("tailnum").alias("planes"),
+        F.avg(d).alias("avg_delay"),
+        F.try_divide(F.count_if(d >= 15).cast("double"), F.count(d)).alias("late_share"))
+
+
+PLANE_AGE_DELAY_SQL = """
+SELECT CAST(floor((2024 - p.year) / 5) * 5 AS INTEGER) AS age_band, count(*) AS flights,
+  count(DISTINCT f.tailnum) AS planes, avg(f.delay) AS avg_delay,
+  CASE WHEN count(f.delay) > 0 THEN (count(*) FILTER (WHERE f.delay >= 15)) / count(f.delay) END AS late_share
+FROM flights f JOIN planes p ON f.tailnum = p.tailnum WHERE p.year IS NOT NULL GROUP BY 1
+"""

@@ -162,3 +162,18 @@ def movie_ratings_als_tuning(spark: SparkSession, base_dir: str, ranks=(10, 50,
         {"rank": "int", "iterations": "int", "reg": "double"}, "mean_rmse", "test_rmse", k=k,
         parallelism=parallelism, fold_key=["user_id", "movie_id"])
     return table
+
+
+def movie_ratings_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of rating: rated rows, distinct users and movies, and the mean rating."""
+    r = movie_ratings(spark, base_dir).where(F.col("rating").isNotNull())
+    month = F.trunc(F.to_date("rated_at"), "month")
+    return r.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"), F.avg("rating").alias("avg_rating"))
+
+
+MONTHLY_ACTIVITY_SQL = """
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS ratings, count(DISTINCT user_id) AS users,
+  count(DISTINCT movie_id) AS movies, avg(rating) AS avg_rating FROM movie_ratings WHERE rating IS NOT NULL GROUP BY 1
+"""
