@@ -88,7 +88,8 @@ def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str
     kept = (s.where(~late).withColumn("__arrived", F.col("reported_at").cast("timestamp"))
              .withWatermark("__arrived", dedupe_delay)
              .dropDuplicates(FLIGHT_COLUMNS + ["__arrived"]))
-    agg = kept.groupBy("org", "hour_start").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"))
+    agg = kept.groupBy("org", "hour_start").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
+                                                F.max("reported_at").alias("last_report"))
     table = KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"))
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -104,3 +105,32 @@ def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str
     if out is None:
         return spark.createDataFrame([], "org string, hour_start timestamp_ntz, flights bigint, avg_delay double")
     return out.select("org", "hour_start", "flights", "avg_delay")
+
+
+def closed_hours(hourly: DataFrame) -> DataFrame:
+    """Rows of the hourly table that can no longer change.
+
+    An hour is final once a record reported more than 24 hours after the
+    hour ended has been seen (any later record for it would be late); the
+    newest report seen is the largest ``last_report`` in the table.
+    """
+    newest = hourly.select(F.max("last_report")).scalar()
+    return hourly.where(F.col("hour_start") + F.expr("INTERVAL 25 HOURS") < newest)
+
+
+def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The stored hourly table of a run (with ``last_report``), or None before the first batch."""
+    return KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch")).read()
+
+
+_EVENT_TS_SQL = ("make_timestamp(2024, mon, dom, CAST(floor(depart) AS INTEGER), "
+                 "CAST(round((depart - floor(depart)) * 60) AS INTEGER), 0)")
+
+INGEST_SQL = f"SELECT DISTINCT *, {_EVENT_TS_SQL} AS event_ts FROM flights"
+
+HOURLY_DELAY_SQL = f"""
+WITH d AS (SELECT DISTINCT *, {_EVENT_TS_SQL} AS event_ts FROM flights),
+h AS (SELECT *, date_trunc('hour', event_ts) AS hour_start FROM d)
+SELECT org, hour_start, count(*) AS flights, avg(delay) AS avg_delay FROM h
+WHERE reported_at <= hour_start + INTERVAL 25 HOUR GROUP BY 1, 2
+"""

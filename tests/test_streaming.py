@@ -67,6 +67,10 @@ def test_hourly_stream_matches_batch_rule(spark, small_dir, out_dir):
     write_part(a, src, "flights", 0)
     write_part(b.unionByName(a.limit(20)), src, "flights", 1)
     got = SF.flights_hourly_delay_stream(spark, src, os.path.join(out_dir, "h"), max_files_per_trigger=1)
+    stored = SF.hourly_table(spark, os.path.join(out_dir, "h"))
+    closed = SF.closed_hours(stored)
+    newest = stored.agg(F.max("last_report")).first()[0]
+    assert closed.count() > 0 and closed.where(F.col("last_report") > F.lit(newest)).count() == 0
     d = fl.distinct().withColumn("event_ts", SF.flight_event_ts()).withColumn(
         "hour_start", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
     d = d.where(F.col("reported_at") <= F.col("hour_start") + F.expr("INTERVAL 25 HOURS"))
