@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cormorant.functions import flight_event_ts
 from cormorant.operators import clean, encode, evaluate, joins, models, ordering, profile, splits, tuning
 from cormorant.operators.evaluate import ExactAUCEvaluator, class1_score
-from cormorant.session import job_dir
+from cormorant.session import job_dir, small_result
 from cormorant.sources import load_table
 
 FLIGHT_COLUMNS = ["mon", "dom", "dow", "carrier", "flight", "tailnum", "org", "dest", "mile", "depart",
@@ -358,8 +358,9 @@ def flights_delay_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _classifier_frames(spark, base_dir)
     tree = models.fit_decision_tree(train)
     logit = LogisticRegression().fit(train)
-    return evaluate.compare_models({"tree": _scored(tree, test), "logistic": _scored(logit, test)},
-                                   lambda s: evaluate.binary_metrics(s, "label", "prediction", "score"))
+    out = evaluate.compare_models({"tree": _scored(tree, test), "logistic": _scored(logit, test)},
+                                  lambda s: evaluate.binary_metrics(s, "label", "prediction", "score"))
+    return small_result(out, (train, test))
 
 
 def flights_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,9 +372,10 @@ def flights_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     def auc(m):
         return evaluate.roc_auc(_scored(m, test), "label", "score")
 
-    return (auc(tree).select(F.lit("tree").alias("model"), "auc", F.lit(1).alias("trees"))
-            .unionByName(auc(gbt).select(F.lit("gbt").alias("model"), "auc",
-                                         F.lit(int(gbt.getNumTrees)).alias("trees"))))
+    out = (auc(tree).select(F.lit("tree").alias("model"), "auc", F.lit(1).alias("trees"))
+           .unionByName(auc(gbt).select(F.lit("gbt").alias("model"), "auc",
+                                        F.lit(int(gbt.getNumTrees)).alias("trees"))))
+    return small_result(out, (train, test))
 
 
 def flights_forest_tuning(spark: SparkSession, base_dir: str, k: int = 5, parallelism: int | None = None) -> DataFrame:
@@ -386,7 +388,7 @@ def flights_forest_tuning(spark: SparkSession, base_dir: str, k: int = 5, parall
          "max_depth": (rf.maxDepth, [2, 5, 10])},
         {"feature_subset": "string", "max_depth": "int"}, "mean_auc", "test_auc", k=k, parallelism=parallelism,
         fold_key=["label", "features"])
-    return table
+    return small_result(table, (train, test))
 
 
 # --------------------------------------------------------- duration models
@@ -429,7 +431,7 @@ def flights_duration_regression(spark: SparkSession, base_dir: str) -> DataFrame
     coef = models.named_coefficients(spark, lm, names)
     km = float(lm.coefficients[0])
     speed = spark.createDataFrame([("speed_kmh", 60.0 / km if km != 0 else None)], "term string, coefficient double")
-    return coef.unionByName(speed)
+    return small_result(coef.unionByName(speed), (train,))
 
 
 def flights_lasso(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,8 +441,9 @@ def flights_lasso(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted = Pipeline(stages=stages).fit(train)
     coef = fitted.stages[-1].coefficients.toArray()
     rmse = evaluate.regression_metrics(fitted.transform(test), "duration", "prediction")
-    return rmse.select(F.col("rmse").alias("test_rmse"), F.lit(len(coef)).alias("coefficients"),
-                       F.lit(int((coef == 0).sum())).alias("zero_coefficients"))
+    out = rmse.select(F.col("rmse").alias("test_rmse"), F.lit(len(coef)).alias("coefficients"),
+                      F.lit(int((coef == 0).sum())).alias("zero_coefficients"))
+    return small_result(out, (train, test))
 
 
 def flights_duration_cv(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -449,6 +452,7 @@ def flights_duration_cv(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     pipe = Pipeline(stages=_duration_stages(False) + [LinearRegression(labelCol="duration")])
     ev = RegressionEvaluator(labelCol="duration", metricName="rmse")
     model = tuning.cross_validate(train, pipe, ev, None, k)
+    train.unpersist()
     return spark.createDataFrame([(k, float(model.avgMetrics[0]))], "folds int, mean_rmse double")
 
 
@@ -462,7 +466,7 @@ def flights_duration_grid(spark: SparkSession, base_dir: str, k: int = 5, parall
         spark, train, test, pipe, ev,
         {"reg_param": (lr.regParam, [0.01, 0.1, 1.0, 10.0]), "l1_ratio": (lr.elasticNetParam, [0.0, 0.5, 1.0])},
         {"reg_param": "double", "l1_ratio": "double"}, "mean_rmse", "test_rmse", k=k, parallelism=parallelism)
-    return table
+    return small_result(table, (train, test))
 
 
 def flights_duration_staged_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -495,7 +499,7 @@ def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3,
         spark, train, test, Pipeline(stages=stages), ExactAUCEvaluator(),
         {"reg_param": (lr.regParam, [i / 100 for i in range(10)]), "l1_ratio": (lr.elasticNetParam, [0.0, 1.0])},
         {"reg_param": "double", "l1_ratio": "double"}, "mean_auc", "test_auc", k=k, parallelism=parallelism)
-    return table
+    return small_result(table, (train, test))
 
 
 def flights_plane_age_delay_report(spark: SparkSession, base_dir: str, band_years: int = 5) -> DataFrame:

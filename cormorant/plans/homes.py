@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cormorant.functions import iso_date, trim_upper
 from cormorant.operators import (clean, encode, evaluate, joins, ordering, profile, reshape, sequences, splits,
                                  transforms)
-from cormorant.session import job_dir
+from cormorant.session import job_dir, small_result
 from cormorant.sources import load_table
 
 NUMERIC_COLUMNS = ["days_on_market", "pdom", "year_built", "bedrooms", "baths_total", "sqft_total", "list_price",
@@ -507,8 +507,9 @@ def homes_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                           maxBins=64))):
         model = Pipeline(stages=price_feature_stages() + [est]).fit(train)
         scored[name] = model.transform(test)
-    return evaluate.compare_models(
+    out = evaluate.compare_models(
         scored, lambda s: evaluate.regression_metrics(s, "sales_close_price", "prediction").select("rmse", "r2"))
+    return small_result(out, (train, test))
 
 
 def homes_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -517,6 +518,7 @@ def homes_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -
     train, _ = price_model_frames(spark, base_dir)
     model = Pipeline(stages=price_feature_stages() + [_gbt()]).fit(train)
     names = [{"city_idx": "city", "school_district_idx": "school_district_number"}.get(f, f) for f in MODEL_FEATURES]
+    train.unpersist()
     return feature_importances(spark, model.stages[-1], names, k)
 
 

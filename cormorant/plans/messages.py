@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cormorant.operators import evaluate, splits, text, tuning
 from cormorant.operators.evaluate import ExactAUCEvaluator
+from cormorant.session import small_result
 
 MESSAGE_SCHEMA = "sms_id bigint, text string, label int"
 SPLIT_SEED = 42
@@ -104,7 +105,7 @@ def spam_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = spam_frames(spark, base_dir)
     stages, _, _ = spam_text_stages()
     model = Pipeline(stages=stages).fit(train)
-    return evaluate.confusion_matrix(model.transform(test), "label", "prediction", "rows")
+    return small_result(evaluate.confusion_matrix(model.transform(test), "label", "prediction", "rows"), (train, test))
 
 
 def spam_text_tuning(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int | None = None) -> DataFrame:
@@ -124,4 +125,4 @@ def spam_text_tuning(spark: SparkSession, base_dir: str, k: int = 3, parallelism
          "reg_param": (lr.regParam, [0.01, 0.1, 1.0, 10.0]), "l1_ratio": (lr.elasticNetParam, [0.0, 0.5, 1.0])},
         {"buckets": "int", "binary": "boolean", "reg_param": "double", "l1_ratio": "double"}, "mean_auc",
         k=k, parallelism=parallelism, fold_key=["sms_id"])
-    return table
+    return small_result(table, (terms, train))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.operators import evaluate, ordering, profile, recommend, sequences, splits, tuning
+from cormorant.session import small_result
 from cormorant.sources import load_table
 
 SPLIT_SEED = 42
@@ -121,8 +122,9 @@ def movie_ratings_als_explicit(spark: SparkSession, base_dir: str) -> DataFrame:
     mean = train.select(F.avg("rating")).scalar()
     base = te_scored.select(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).scalar()
     te_row = te.select(F.struct("rmse", "rows")).scalar()
-    return spark.range(1).select(tr.select("rmse").scalar().alias("train_rmse"), te_row["rmse"].alias("test_rmse"),
-                                 base.alias("baseline_rmse"), te_row["rows"].alias("scored_rows"))
+    out = spark.range(1).select(tr.select("rmse").scalar().alias("train_rmse"), te_row["rmse"].alias("test_rmse"),
+                                base.alias("baseline_rmse"), te_row["rows"].alias("scored_rows"))
+    return small_result(out, (train, test))
 
 
 def movie_ratings_top_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -161,7 +163,7 @@ def movie_ratings_als_tuning(spark: SparkSession, base_dir: str, ranks=(10, 50,
          "reg": (est.regParam, list(regs))},
         {"rank": "int", "iterations": "int", "reg": "double"}, "mean_rmse", "test_rmse", k=k,
         parallelism=parallelism, fold_key=["user_id", "movie_id"])
-    return table
+    return small_result(table, (train, test))
 
 
 def movie_ratings_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
