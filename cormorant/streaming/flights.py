@@ -90,7 +90,7 @@ def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str
              .dropDuplicates(FLIGHT_COLUMNS + ["__arrived"]))
     agg = kept.groupBy("org", "hour_start").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
                                                 F.max("reported_at").alias("last_report"))
-    table = KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"))
+    table = KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"), ["org", "hour_start"])
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
@@ -120,7 +120,8 @@ def closed_hours(hourly: DataFrame) -> DataFrame:
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The stored hourly table of a run (with ``last_report``), or None before the first batch."""
-    return KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch")).read()
+    return KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"),
+                      ["org", "hour_start"]).read()
 
 
 _EVENT_TS_SQL = ("make_timestamp(2024, mon, dom, CAST(floor(depart) AS INTEGER), "

@@ -1,17 +1,17 @@
 """A table kept one row per key, maintained by idempotent batch upserts.
 
-Layout under ``path``: committed snapshots ``v=<n>/`` (Parquet) and a
-commit log ``_commits/<n>.json`` listing every applied batch id.  A batch
-is merged with the latest committed snapshot, the result is written as the
-next snapshot, and only then is the commit file created (write to a
-temporary name, then rename).  A batch whose id is already in the log is
-skipped, so replays after a failure or a restart never double count; an
-interrupted write leaves an uncommitted folder that the next attempt
-overwrites.
-
-Each merge rewrites the table from the previous snapshot, so its cost
-grows with the table, not the batch; lineage never grows because every
-snapshot is read back from files.
+Rows are spread over a fixed number of key-hash buckets.  Layout under
+``path``: bucket folders ``v=<n>/__b=<bucket>/`` (Parquet) and a commit
+log ``_commits/<n>.json`` naming, for every bucket, the folder holding its
+current rows, plus every applied batch id.  A batch reads only the
+buckets its keys fall in, merges them with its rows, writes those buckets
+as version n + 1, and only then creates the commit file (write to a
+temporary name, then rename).  Untouched buckets keep their folders, so a
+small batch costs its buckets, not the table.  A batch whose id is already
+in the log is skipped, so replays after a failure or a restart never
+double count; an interrupted write leaves an uncommitted folder that the
+next attempt overwrites.  Lineage never grows because every merge reads
+its inputs back from files.
 """
 
 from __future__ import annotations
@@ -45,8 +45,10 @@ def summed(keys: Sequence[str], value: str) -> Reducer:
 class KeyedTable:
     """A keyed table under ``path`` merged batch by batch with ``reducer``."""
 
-    def __init__(self, spark: SparkSession, path: str, reducer: Reducer):
+    def __init__(self, spark: SparkSession, path: str, reducer: Reducer, keys: Sequence[str],
+                 buckets: int = 64):
         self.spark, self.path, self.reducer = spark, path.rstrip("/"), reducer
+        self.keys, self.buckets = list(keys), buckets
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -86,20 +88,39 @@ class KeyedTable:
         return set(self._read_commit(v)["batches"]) if v else set()
 
     # -- reading and merging -----------------------------------------
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, folders: list[str], schema) -> DataFrame | None:
+        if not folders:
+            return None
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+
     def read(self) -> DataFrame | None:
-        """The latest committed snapshot, or None before the first commit."""
+        """The latest committed table, or None before the first commit."""
         v = self.version()
-        return self.spark.read.parquet(f"{self.path}/v={v:08d}") if v else None
+        if not v:
+            return None
+        info = self._read_commit(v)
+        folders = list(info["files"].values())
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
 
     def upsert(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` unless it was applied before; True when it was applied now."""
         v = self.version()
-        info = self._read_commit(v) if v else {"batches": []}
+        info = self._read_commit(v) if v else {"batches": [], "files": {}}
         if batch_id in info["batches"]:
             return False
-        current = self.read()
+        tagged = batch.withColumn("__b", self._bucket())
+        touched = sorted(r[0] for r in tagged.select("__b").distinct().collect())
+        if not touched:
+            return False
+        old = [info["files"][str(b)] for b in touched if str(b) in info["files"]]
+        current = self._read_buckets(old, batch.schema)
         rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        merged = self.reducer(rows)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={v + 1:08d}")
-        self._write_commit(v + 1, {"version": v + 1, "batches": info["batches"] + [batch_id]})
+        merged = self.reducer(rows).withColumn("__b", self._bucket())
+        merged.write.mode("overwrite").partitionBy("__b").parquet(f"{self.path}/v={v + 1:08d}")
+        files = dict(info["files"])
+        files.update({str(b): f"v={v + 1:08d}/__b={b}" for b in touched})
+        self._write_commit(v + 1, {"version": v + 1, "batches": info["batches"] + [batch_id], "files": files})
         return True

@@ -16,7 +16,7 @@ PLAYS_SCHEMA = "user_id bigint, song_id bigint, num_plays int"
 
 def listing_table(spark: SparkSession, path: str) -> KeyedTable:
     """Listings keyed by ``listing_id``; the most recently modified version wins."""
-    return KeyedTable(spark, path, latest_by(["listing_id"], "modified_at"))
+    return KeyedTable(spark, path, latest_by(["listing_id"], "modified_at"), ["listing_id"])
 
 
 def homes_listing_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -29,7 +29,7 @@ def homes_listing_upsert(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def rating_table(spark: SparkSession, path: str) -> KeyedTable:
     """Ratings keyed by (user, movie); the latest ``rated_at`` wins, so late rows never replace newer ones."""
-    return KeyedTable(spark, path, latest_by(["user_id", "movie_id"], "rated_at"))
+    return KeyedTable(spark, path, latest_by(["user_id", "movie_id"], "rated_at"), ["user_id", "movie_id"])
 
 
 def movie_ratings_latest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -44,7 +44,7 @@ def movie_ratings_latest_stream(spark: SparkSession, base_dir: str, out_dir: str
 
 def play_table(spark: SparkSession, path: str) -> KeyedTable:
     """Play totals keyed by (user, song); merging adds the totals."""
-    return KeyedTable(spark, path, summed(["user_id", "song_id"], "total_plays"))
+    return KeyedTable(spark, path, summed(["user_id", "song_id"], "total_plays"), ["user_id", "song_id"])
 
 
 def batch_totals(batch: DataFrame, batch_id: int | None = None) -> DataFrame:

@@ -48,13 +48,13 @@ def test_keyed_table_batches_in_any_order_and_replays(spark, out_dir):
 
 
 def test_latest_version_never_replaced_by_older(spark, out_dir):
-    t = KeyedTable(spark, os.path.join(out_dir, "r"), latest_by(["k"], "ts"))
+    t = KeyedTable(spark, os.path.join(out_dir, "r"), latest_by(["k"], "ts"), ["k"], buckets=4)
     new = spark.createDataFrame([(1, 10, "new")], "k int, ts int, v string")
     old = spark.createDataFrame([(1, 5, "old"), (2, 1, None)], "k int, ts int, v string")
     t.upsert(new, "n")
     t.upsert(old, "o")
     assert sorted(map(tuple, t.read().collect()), key=str) == [(1, 10, "new"), (2, 1, None)]
-    s = KeyedTable(spark, os.path.join(out_dir, "s"), summed(["k"], "v"))
+    s = KeyedTable(spark, os.path.join(out_dir, "s"), summed(["k"], "v"), ["k"])
     s.upsert(spark.createDataFrame([(1, 2)], "k int, v bigint"), "x")
     s.upsert(spark.createDataFrame([(1, 2)], "k int, v bigint"), "x")
     assert s.read().first()["v"] == 2
