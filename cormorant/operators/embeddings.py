@@ -75,17 +75,23 @@ def embedding_features(df: DataFrame, id_col: str, vec: str) -> DataFrame:
     v = F.col(vec)
     x0 = F.coalesce(F.try_element_at(v, F.lit(1)), F.lit(0.0))
     x1 = F.coalesce(F.try_element_at(v, F.lit(2)), F.lit(0.0))
-    n = F.size(v)
-    # squares summed from the end: tail[k] = sum of v[j]^2 for j >= k (0-based), built by reversing.
+    # squares summed from the end: tails[k] = sum of v[j]^2 for j >= k (0-based), one fold over the
+    # reversed squares that appends each running sum.  Kept as a column, so the angle lambda below
+    # reads it instead of recomputing it for every component.
     rev_sq = F.reverse(F.transform(v, lambda x: x * x))
-    tails = F.reverse(F.transform(rev_sq, lambda x, i: F.aggregate(F.slice(rev_sq, 1, i + 1), F.lit(0.0),
-                                                                   lambda a, y: a + y)))
+    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("a"))
+    folded = F.aggregate(rev_sq, start, lambda acc, x: F.struct((acc["s"] + x).alias("s"),
+                                                                F.array_append(acc["a"], acc["s"] + x).alias("a")))
+    staged = df.select(id_col, vec, F.reverse(folded["a"]).alias("__tails"), F.size(v).alias("__n"),
+                       (F.try_element_at(v, F.lit(-1)) < 0).alias("__last_neg"))
+    n, tails, last_neg = F.col("__n"), F.col("__tails"), F.col("__last_neg")
     ks = F.sequence(F.lit(1), n - 1)
     angles = F.when(n > 1, F.transform(ks, lambda k: F.atan2(F.sqrt(F.element_at(tails, k + 1)),
                                                              F.element_at(v, k)))).otherwise(
         F.array().cast("array<double>"))
-    last_neg = F.try_element_at(v, F.lit(-1)) < 0
-    fixed = F.transform(angles, lambda a, i: F.when((i == n - 2) & last_neg, F.lit(2 * math.pi) - a).otherwise(a))
-    return df.select(id_col, F.slice(v, 2, 3).alias("first_three"),
-                     F.sqrt(x0 * x0 + x1 * x1).alias("polar_r"), F.atan2(x1, x0).alias("polar_theta"),
-                     norm(v).alias("norm"), fixed.alias("angles"))
+    staged = staged.withColumn("__angles", angles)
+    fixed = F.transform(F.col("__angles"), lambda a, i: F.when((i == n - 2) & last_neg, F.lit(2 * math.pi) - a)
+                        .otherwise(a))
+    return staged.select(id_col, F.slice(v, 2, 3).alias("first_three"),
+                         F.sqrt(x0 * x0 + x1 * x1).alias("polar_r"), F.atan2(x1, x0).alias("polar_theta"),
+                         F.sqrt(F.coalesce(F.try_element_at(tails, F.lit(1)), F.lit(0.0))).alias("norm"), fixed.alias("angles"))
