@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -46,8 +47,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="cormorant-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
@@ -57,12 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, inside the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of a job, inside the shared folder (Spark creates it on writing)."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def small_result(df, release=(), max_rows: int = 100_000):
