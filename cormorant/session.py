@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +61,25 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+class StoredTable:
+    """Rows written once to a fresh folder of the shared directory, for loops that reuse them.
+
+    Unlike ``checkpoint()``, reading them back starts from a clean plan: the
+    constraints that Spark derives don't pile up from round to round.
+    """
+
+    def __init__(self, df: DataFrame, name: str) -> None:
+        self._spark = df.sparkSession
+        self._path = job_dir(self._spark, name)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder that this object has written."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_result(df, release=(), max_rows: int = 100_000):
     """Compute a small result now, release cached inputs, and return it as a DataFrame.
 
