@@ -5,14 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cormorant.session import shared_dir
+from cormorant.session import StoredTable
 
 
-def _star(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Link every neighbour in ``neighbours`` (u, v) to the smallest vertex around u."""
+def _nearest(neighbours: DataFrame) -> StoredTable:
+    """The smallest vertex ``m`` around each ``u``, itself included, in a table (u, v) of neighbours."""
     nearest = neighbours.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    nearest = nearest.checkpoint()
-    return edges.join(nearest, "u")
+    return StoredTable(nearest, "components")
+
+
+def _large_star(edges: StoredTable) -> StoredTable:
+    """Link each larger neighbour of a vertex to the smallest one around it."""
+    both = edges.rows.unionByName(edges.rows.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    nearest = _nearest(both)
+    out = StoredTable(both.join(nearest.rows, "u").where("v > u")
+                      .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "components")
+    nearest.remove()
+    return out
+
+
+def _small_star(edges: StoredTable) -> StoredTable:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    nearest = _nearest(edges.rows)
+    near = edges.rows.join(nearest.rows, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+    out = StoredTable(near.where("u <> v").distinct(), "components")
+    nearest.remove()
+    return out
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one ``v`` and no ``v`` is a ``u`` elsewhere."""
+    ends = edges.select("u").unionByName(edges.select(F.col("v").alias("u")).distinct())
+    return ends.groupBy("u").count().where("count > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,24 +48,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps until each vertex points
     straight at the smallest one of its component.  Vertices only ever take
-    smaller neighbours, so the number of edges never grows.  Every step is
-    checkpointed, and both sides of its join come from those files, so adaptive
-    execution can split the rows of a vertex with very many links.
+    smaller neighbours, so the number of edges never grows.  Both sides of each
+    step's join come from stored tables, so adaptive execution can split the
+    rows of a vertex with very many links.
     """
-    shared_dir(edges.sparkSession)
-    edges = (edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-             .distinct().checkpoint())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_star(both, both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .distinct().checkpoint())
-        near = _star(large, large)
-        edges = (near.select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(near.select("u", F.col("m").alias("v"))).where("u <> v").distinct().checkpoint())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    ends = edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
-    return ends.unionByName(edges.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
+    now = StoredTable(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                      .distinct(), "components")
+    while not _all_stars(now.rows):
+        large = _large_star(now)
+        now.remove()
+        now = _small_star(large)
+        large.remove()
+    ends = now.rows.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    return ends.unionByName(now.rows.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
