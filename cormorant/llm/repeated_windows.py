@@ -206,7 +206,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     conf = docs.sparkSession.conf
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(-(-volume // CHUNK_BYTES), 2 * int(conf.get("spark.sql.shuffle.partitions")))
+    chunks = max(-(-volume // CHUNK_BYTES), int(conf.get("spark.sql.shuffle.partitions")))
     buckets = chunks
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
