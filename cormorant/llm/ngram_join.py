@@ -6,6 +6,9 @@ similar documents must share part of both prefixes.  Rare n-grams are indexed on
 by one.  Frequent ones are poor keys, so they are indexed in pairs, and the
 prefix is extended until two similar documents must share a pair.  Documents that
 share a key are candidates, and each candidate pair is verified on the texts.
+
+N-grams that no other document has come first in the order.  They can't be
+shared, so a document whose prefix is full of them is similar to none.
 """
 
 from __future__ import annotations
@@ -16,15 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.llm.components import connected_components
+from cormorant.llm.hash_exchange import LOW_BITS, chunked, found_in, messages_to, row_key, short_keys
 from cormorant.llm.words import mix, slices, split_words
-from cormorant.session import shared_dir
+from cormorant.session import StoredTable, shared_dir
 
-SLOT_BITS = 18
-_BLOCKS = 64
 #: A frequent n-gram is one in more than this share of the documents.
 FREQUENT_SHARE = 0.005
 #: Texts that one verifying task gets at most, about.
@@ -47,36 +49,25 @@ def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
 
-def _ngram_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How often n-grams occur in the whole table, summed in 2^18 slots by hash."""
-    slots = 1 << SLOT_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(slots, dtype=np.int64)
-        for batch in batches:
-            for _, texts in slices(batch):
-                _, _, hashes = split_words(texts, lower=True).windows(width)
-                total += np.bincount((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=slots)
-        if total.any():
-            parts = [x.astype("<u4" if x.max() < 1 << 32 else "<u8").tobytes() for x in np.split(total, _BLOCKS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(parts, pa.binary())],
-                                             ["block", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, block = np.zeros(slots // _BLOCKS, dtype=np.int64), 0
-        for batch in batches:
-            block = batch.column(0)[0].as_py()
-            for counts in batch.column(1).to_pylist():
-                total += np.frombuffer(counts, dtype=f"<u{len(counts) * _BLOCKS // slots}").astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())],
-                                         ["block", "counts"])
-
-    schema = "block int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
-    out = np.zeros((_BLOCKS, slots // _BLOCKS), dtype=np.int64)
-    for r in summed:
-        out[r.block] = np.frombuffer(r.counts, dtype=np.int64)
-    return out.ravel()
+def _ask_counts(texts: pa.Table, width: int, buckets: int) -> pa.Table:
+    """Short hashes of all n-grams of a chunk, with the number of its documents that have them."""
+    sets = [h for _, column in slices(texts) for h in ngram_sets(column, width)]
+    keys, counts = np.unique(short_keys(np.concatenate(sets), buckets), return_counts=True)
+    return messages_to(texts.column("chunk")[0].as_py(), keys >> np.uint64(32),
+                       hashes=(keys & LOW_BITS).astype("<u4"), counts=counts.astype("<u4"))
+
+
+def _answer_counts(messages: pa.Table, frequent: float) -> pa.Table:
+    """Per chunk, the hashes of one bucket that two documents or more have, with frequency levels."""
+    sent = [np.frombuffer(h, dtype="<u4") for h in messages.column("hashes").to_pylist()]
+    counts = np.concatenate([np.frombuffer(c, dtype="<u4") for c in messages.column("counts").to_pylist()])
+    _, place = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(place, weights=counts)
+    level = np.minimum(4 * np.log2(total), 127).astype(np.uint8) + np.uint8(128) * (total > frequent)
+    levels = np.split(level[place], np.cumsum([len(h) for h in sent])[:-1])
+    back = {"hashes": [h[x > 0].tobytes() for h, x in zip(sent, levels)], "counts": [x[x > 0].tobytes() for x in levels]}
+    return pa.table({"chunk": messages.column("chunk"), "bucket": messages.column("bucket"),
+                     **{name: pa.array(values, pa.binary()) for name, values in back.items()}})
 
 
 def _pairs_within(values: np.ndarray, classes: np.ndarray, seed: int) -> np.ndarray:
@@ -93,25 +84,25 @@ def _pairs_within(values: np.ndarray, classes: np.ndarray, seed: int) -> np.ndar
 def signatures(hashes: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """Keys of one n-gram set, so that any two different but similar sets share one at least.
 
-    ``levels`` gives the frequency level of each slot, 128 and more for frequent
-    ones.  A set may lack ``spare`` of its n-grams in a similar one.  Its prefix
-    therefore ends where any ``spare`` of them can go and there still is either a
-    rare n-gram left, or two frequent ones of one class.  The number of classes
-    follows the size of the set; it is fixed within a band of sizes, and each set
-    is indexed for its own band and the next, so similar sets agree on one.
+    ``levels`` gives each n-gram's frequency level: 0 if no other document has
+    it, 128 and more for frequent ones.  A set may lack ``spare`` of its n-grams
+    in a similar one.  Its prefix therefore ends where any ``spare`` of them can
+    go and there still is either a rare n-gram left, or two frequent ones of one
+    class.  The number of classes follows the size of the set; it is fixed within
+    a band of sizes, and each set is indexed for its own band and the next, so
+    similar sets agree on one.
     """
-    n = len(hashes)
-    if 100 * n < percent * (n + 1):
-        return hashes[:0]
+    n, own = len(hashes), int(np.count_nonzero(levels == 0))
     spare = n + -percent * n // 100
-    keys = levels[hashes >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
-    keys.sort()
+    if 100 * n < percent * (n + 1) or own > spare:
+        return hashes[:0]
+    keys = np.sort(levels.astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8))
     rare = int(np.searchsorted(keys, np.uint64(1 << 63)))
-    out = [keys[:min(rare, spare + 1)]]
+    out = [keys[own:min(rare, spare + 1)]]
     if rare <= spare:
         frequent, step = keys[rare:], 101 / percent
-        own = math.floor(math.log(n) / math.log(step))
-        for band in (own, own + 1):
+        size_band = math.floor(math.log(n) / math.log(step))
+        for band in (size_band, size_band + 1):
             classes = mix(frequent) % np.uint64(max(1, int(step ** band) // 4))
             seen = np.ones(len(frequent), dtype=bool)
             seen[np.unique(classes, return_index=True)[1]] = False
@@ -120,36 +111,44 @@ def signatures(hashes: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarr
     return np.unique(np.concatenate(out))
 
 
-def _row_key():
-    return F.xxhash64("doc_id", "text")
+def _index_chunk(texts: pa.Table, answers: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
+    """Size, own n-grams, set key and index keys of each document; its text too, if it has keys."""
+    known = [np.frombuffer(h, dtype="<u4").astype(np.uint64) | np.uint64(b << 32)
+             for b, h in zip(answers.column("bucket").to_pylist(), answers.column("hashes").to_pylist())]
+    known = np.concatenate([*known, np.empty(0, dtype=np.uint64)])
+    order = np.argsort(known)
+    known, level = known[order], np.frombuffer(b"".join(answers.column("counts").to_pylist()), dtype=np.uint8)[order]
+    out = []
+    for part, column in slices(texts):
+        rows = part.select(["doc_id", "row_key", "text"]).to_pylist()
+        for row, hashes in zip(rows, ngram_sets(column, width)):
+            short = short_keys(hashes, buckets)
+            shared = found_in(short, known)
+            levels = np.zeros(len(hashes), dtype=np.uint8)
+            levels[shared] = level[np.searchsorted(known, short[shared])]
+            keys = signatures(hashes, levels, percent)
+            content = hashes.tobytes() or row["row_key"].to_bytes(8, "little", signed=True)
+            out.append((row["doc_id"], row["row_key"], len(hashes), int(np.count_nonzero(~shared)),
+                        hashlib.blake2b(content, digest_size=16).digest(), keys.view(np.int64),
+                        row["text"] if len(keys) else None))
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.string()]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                    names=["doc_id", "row_key", "n_shingles", "n_own", "set_key", "keys", "text"])
 
 
 def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, row_key, n_shingles, set_key (equal for equal sets) and its index keys."""
-    counts = _ngram_counts(docs, width)
-    documents = docs.count()
-    often = counts > FREQUENT_SHARE * documents + counts.mean()
-    levels = np.minimum(2 * np.log2(counts + 1), 127).astype(np.uint8) + np.uint8(128) * often
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch):
-                sizes, set_keys, keys = [], [], []
-                for hashes, row_key in zip(ngram_sets(texts, width), part.column(1).to_pylist()):
-                    sizes.append(len(hashes))
-                    content = hashes.tobytes() or row_key.to_bytes(8, "little", signed=True)
-                    set_keys.append(hashlib.blake2b(content, digest_size=16).digest())
-                    keys.append(signatures(hashes, levels, percent).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))], names)
-
-    names = ["doc_id", "row_key", "n_shingles", "set_key", "keys"]
-    return docs.select("doc_id", _row_key().alias("row_key"), "text").mapInArrow(
-        index, "doc_id bigint, row_key bigint, n_shingles bigint, set_key binary, keys array<bigint>")
-
-
-def _verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document: doc_id, row_key, n_shingles, n_own (those that no other has), set_key, keys and text."""
+    texts, buckets, documents = chunked(docs)
+    frequent = FREQUENT_SHARE * documents
+    by_chunk, sent = texts.groupBy("chunk"), "chunk int, bucket int, hashes binary, counts binary"
+    asked = by_chunk.applyInArrow(lambda t: _ask_counts(t, width, buckets), sent)
+    answers = asked.groupBy("bucket").applyInArrow(lambda m: _answer_counts(m, frequent), sent)
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
+        lambda t, a: _index_chunk(t, a, width, percent, buckets),
+        "doc_id bigint, row_key bigint, n_shingles bigint, n_own bigint, set_key binary, keys array<bigint>, text string")
+
+
+def _verify(sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (u, v) of sets that are similar, compared on the texts.
 
     Texts travel to groups of one ``u`` and a share of its partners, so that a
@@ -158,70 +157,74 @@ def _verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, perc
     groups = max(1, sets.count() // GROUP_ROWS)
     spread = pairs.select("u", "v", F.pmod(F.xxhash64("v"), F.lit(groups)).alias("part"))
     roles = spread.select("u", "part", F.col("v").alias("node")).unionByName(
-        spread.select("u", "part", F.col("u").alias("node")).distinct())
-    wanted = roles.join(sets.select("node", "row_key"), "node").checkpoint()
-    texts = docs.select(_row_key().alias("row_key"), "text")
+        spread.select("u", "part", F.col("u").alias("node")).distinct()).checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        nodes, u = table.column("node").to_pylist(), table.column("u")[0].as_py()
-        found = {}
+        u, found = table.column("u")[0].as_py(), {}
         for part, column in slices(table.select(["node", "text"])):
             found.update(zip(part.column(0).to_pylist(), ngram_sets(column, width)))
-        mine, linked = found[u], []
-        for v in set(nodes) - {u}:
-            shared = len(np.intersect1d(mine, found[v], assume_unique=True))
-            if 100 * shared >= percent * (len(mine) + len(found[v]) - shared):
+        mine, linked = found.pop(u), []
+        for v, other in found.items():
+            shared = len(np.intersect1d(mine, other, assume_unique=True))
+            if 100 * shared >= percent * (len(mine) + len(other) - shared):
                 linked.append(v)
         return pa.table({"u": pa.array([u] * len(linked), pa.int64()), "v": pa.array(linked, pa.int64())})
 
-    return (texts.join(wanted, "row_key").select("u", "part", "node", "text")
+    return (sets.select("node", "text").join(roles, "node").select("u", "part", "node", "text")
             .groupBy("u", "part").applyInArrow(compare, "u bigint, v bigint"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links that connect all similar sets, and the component of each linked set.
+def _may_link(percent: int) -> Column:
+    """Whether the sizes, and the n-grams that only one of the two has, leave a pair of sets a chance."""
+    shared = F.least(F.expr("size_u - own_u"), F.expr("size_v - own_v"))
+    union = F.greatest(F.expr("size_u + own_v"), F.expr("size_v + own_u"))
+    return shared * 100 >= union * percent
+
+
+def _components(sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The component (vertex, component) of each set that is linked to another one.
 
-    First every key's sets are compared with the smallest of them only, which
-    joins most groups at once.  Then pairs that share a key but are still in
-    different components are compared one by one.
+    First every key's sets are compared with one of them only, the one with the
+    fewest n-grams of its own, which joins most groups at once.  Then pairs that
+    share a key but are still in different components are compared one by one.
     """
-    entries = sets.select(F.explode("keys").alias("key"), "node", "n_shingles")
-    stars = entries.groupBy("key").agg(F.min("node").alias("u"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = entries.join(stars.select("key", "u").checkpoint(), "key").checkpoint()
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    tried = shared.where("node <> u").select("u", F.col("node").alias("v")).distinct().checkpoint()
-    links = _verify(docs, sets, tried, width, percent).checkpoint()
-    components = connected_components(links).checkpoint()
-    labelled = shared.join(components.withColumnRenamed("vertex", "node"), "node", "left").select(
-        "key", "node", "n_shingles", F.coalesce("component", "node").alias("component")).checkpoint()
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    rest = labelled.join(mixed.select("key").checkpoint(), "key").checkpoint()
-    left, right = (rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in rest.columns[1:]]) for s in "uv")
-    cross = (left.join(right, "key").where("component_u <> component_v AND node_u < node_v")
-             .where(near(F.col("n_shingles_u"), F.col("n_shingles_v")))
-             .select(F.col("node_u").alias("u"), F.col("node_v").alias("v")).distinct()
-             .join(tried, ["u", "v"], "left_anti").checkpoint())
+    entries = sets.select(F.explode("keys").alias("key"), F.col("node").alias("v"),
+                          F.col("n_shingles").alias("size_v"), F.col("n_own").alias("own_v"))
+    stars = entries.groupBy("key").agg(F.min(F.struct("own_v", "v", "size_v")).alias("u"),
+                                       F.count(F.lit(1)).alias("n")).where("n > 1")
+    stars = stars.select("key", F.col("u.v").alias("u"), F.col("u.size_v").alias("size_u"),
+                         F.col("u.own_v").alias("own_u")).checkpoint()
+    shared = entries.join(stars, "key").checkpoint()
+    tried = shared.where("u <> v").where(_may_link(percent)).select("u", "v").distinct().checkpoint()
+    links = _verify(sets, tried, width, percent).checkpoint()
+    components = StoredTable(connected_components(links), "components").rows
+    labelled = shared.drop("u", "size_u", "own_u").join(components, F.col("v") == F.col("vertex"), "left").select(
+        "key", "v", "size_v", "own_v", F.coalesce("component", "v").alias("component_v")).checkpoint()
+    mixed = labelled.groupBy("key").agg(F.min("component_v").alias("a"), F.max("component_v").alias("b"))
+    right = labelled.join(mixed.where("a < b").select("key").checkpoint(), "key").checkpoint()
+    left = right.select("key", *[F.col(c).alias(c.replace("_v", "_u")) for c in ("size_v", "own_v", "component_v")],
+                        F.col("v").alias("u"))
+    cross = (left.join(right, "key").where("component_u <> component_v AND u < v").where(_may_link(percent))
+             .select("u", "v").distinct().checkpoint())
     if cross.isEmpty():
-        return links, components
-    links = links.unionByName(_verify(docs, sets, cross, width, percent)).checkpoint()
-    return links, connected_components(links).checkpoint()
+        return components
+    more = _verify(sets, cross, width, percent)
+    return StoredTable(connected_components(links.unionByName(more)), "components").rows
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    shared_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = _index(docs, width, percent).checkpoint()
+    """Per document: doc_id, row_key, n_shingles, set_key, and head, the first document of its component."""
+    rows = StoredTable(_index(docs, width, percent), "ngram-index").rows
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
-    sets = (rows.groupBy("set_key").agg(first, F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-            .select("set_key", "first", "first.row_key", "n_shingles", "keys")
-            .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    _, components = _links(docs, sets, width, percent)
+    sets = (rows.groupBy("set_key").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "n_own", "keys", "text")])
+            .withColumn("node", F.monotonically_increasing_id()))
+    sets = StoredTable(sets, "ngram-sets").rows
+    components = _components(sets.where("size(keys) > 0"), width, percent)
     placed = sets.join(components, sets.node == components.vertex, "left").select(
         "set_key", "first", F.coalesce("component", "node").alias("component")).checkpoint()
     heads = placed.groupBy("component").agg(F.min("first").alias("head")).checkpoint()
     by_set = placed.join(heads, "component").select("set_key", "head").checkpoint()
-    return rows.drop("keys").join(by_set, "set_key")
+    return rows.select("doc_id", "row_key", "n_shingles", "set_key").join(by_set, "set_key")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -250,8 +253,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     kept = _grouped(docs, width, percent).where("row_key = head.row_key").select(
         F.col("row_key").alias("__row_key")).distinct()
-    key = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
-    return (docs.withColumn("__row_key", key).join(kept, "__row_key", "left_semi")
+    return (docs.withColumn("__row_key", row_key()).join(kept, "__row_key", "left_semi")
             .dropDuplicates(["__row_key"]).drop("__row_key"))
 
 

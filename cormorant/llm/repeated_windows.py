@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cormorant.llm.hash_exchange import LOW_BITS, chunked, found_in, messages_to, short_keys
 from cormorant.llm.words import Words, slices, split_words
 
-CHUNK_BYTES = 8 << 20
-_LOW = np.uint64(0xFFFFFFFF)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -34,18 +33,6 @@ def _levels(window: int) -> list[int]:
     return sizes
 
 
-def _short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket and 32-bit hash in one number."""
-    return ((hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (hashes & _LOW)
-
-
-def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Which values are in a sorted array."""
-    if not len(among):
-        return np.zeros(len(values), dtype=bool)
-    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
-
-
 def _answers(table: pa.Table, short: bool) -> np.ndarray:
     """All hashes that the buckets sent back to a chunk, sorted; short ones with their bucket."""
     parts = [np.frombuffer(h, dtype="<u4" if short else "<u8").astype(np.uint64)
@@ -62,25 +49,11 @@ def _candidates(words: Words, size: int, shorter: int | None, repeated: np.ndarr
         return at, documents, hashes
     alive = np.zeros(len(words.starts) + 1, dtype=bool)
     begin, _, short = words.windows(shorter)
-    alive[begin] = _found(_short_keys(short, buckets), repeated)
+    alive[begin] = found_in(short_keys(short, buckets), repeated)
     keep = alive[at] & alive[at + size - shorter]
     return at[keep], documents[keep], hashes[keep]
 
 
-def _messages(chunk: int, buckets: np.ndarray, hashes: np.ndarray, ids: np.ndarray | None) -> pa.Table:
-    """One row per bucket with its share of the hashes; ``buckets`` is sorted."""
-    cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    ends = [*cuts[1:].tolist(), len(buckets)]
-    columns = {
-        "chunk": pa.array([chunk] * len(cuts), pa.int32()),
-        "bucket": pa.array(buckets[cuts].astype(np.int32)),
-        "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-    }
-    if ids is not None:
-        columns["ids"] = pa.array([ids[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())
-    return pa.table(columns)
-
-
 def _doc_ids(part: pa.RecordBatch) -> np.ndarray:
     return part.column(part.schema.get_field_index("doc_id")).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
 
@@ -106,7 +79,7 @@ def _ask_short(texts: pa.Table, answers: pa.Table | None, size: int, shorter: in
     """Short hashes of a chunk's candidate windows; those in two of its documents are sent twice."""
     keys, ids, rows = [], [], 0
     for words, _, _, documents, hashes in _chunk_windows(texts, answers, size, shorter, buckets):
-        keys.append(_short_keys(hashes, buckets))
+        keys.append(short_keys(hashes, buckets))
         ids.append(documents + rows)
         rows += len(words.first) - 1
     keys, ids = np.concatenate(keys), np.concatenate(ids)
@@ -115,7 +88,8 @@ def _ask_short(texts: pa.Table, answers: pa.Table | None, size: int, shorter: in
     start = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     last = np.append(start[1:], len(keys))[:len(start)] - 1
     keys = np.repeat(keys[start], 1 + (ids[start] != ids[last]))
-    return _messages(texts.column("chunk")[0].as_py(), keys >> np.uint64(32), (keys & _LOW).astype("<u4"), None)
+    return messages_to(texts.column("chunk")[0].as_py(), keys >> np.uint64(32),
+                       hashes=(keys & LOW_BITS).astype("<u4"))
 
 
 def _answer_short(messages: pa.Table) -> pa.Table:
@@ -123,7 +97,7 @@ def _answer_short(messages: pa.Table) -> pa.Table:
     sent = [np.frombuffer(h, dtype="<u4") for h in messages.column("hashes").to_pylist()]
     every = np.sort(np.concatenate(sent))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    back = [np.unique(h[_found(h, twice)]).tobytes() for h in sent]
+    back = [np.unique(h[found_in(h, twice)]).tobytes() for h in sent]
     return messages.set_column(2, "hashes", pa.array(back, pa.binary())).select(["chunk", "bucket", "hashes"])
 
 
@@ -145,7 +119,8 @@ def _ask_full(texts: pa.Table, answers: pa.Table | None, size: int, shorter: int
     bucket[place] = np.concatenate([h[np.searchsorted(at, p[2])] for (at, _, h), p in zip(second, parts)]
                                    ) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    return _messages(texts.column("chunk")[0].as_py(), bucket[order], hashes[order], first[order])
+    return messages_to(texts.column("chunk")[0].as_py(), bucket[order], hashes=hashes[order],
+                       ids=first[order])
 
 
 def _answer_full(messages: pa.Table) -> pa.Table:
@@ -179,7 +154,7 @@ def _remove(texts: pa.Table, short: pa.Table | None, full: pa.Table, size: int,
             buckets: int) -> pa.Table:
     """The texts of a chunk without the words of windows that an earlier document has."""
     parts, (hashes, first, place) = _full_windows(texts, short, size, shorter, buckets)
-    elsewhere = _found(hashes, _answers(full, short=False))[place]
+    elsewhere = found_in(hashes, _answers(full, short=False))[place]
     first, done, out = first[place], 0, []
     for words, ids, at, documents, found in parts:
         here = slice(done, done := done + len(found))
@@ -204,12 +179,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     equal ids don't affect each other; a null id counts as larger than all
     others.  An empty table gives an empty result.
     """
-    conf = docs.sparkSession.conf
-    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(-(-volume // CHUNK_BYTES), int(conf.get("spark.sql.shuffle.partitions")))
-    buckets = chunks
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
+    texts, buckets, _ = chunked(docs)
     by_chunk = texts.groupBy("chunk")
     sent = "chunk int, bucket int, hashes binary"
     *short, size = _levels(window)
