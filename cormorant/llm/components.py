@@ -1,11 +1,13 @@
-"""Connected components of an edge table."""
+"""Connected components of an edge table, and of rows that share index keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cormorant.session import StoredTable
+from cormorant.session import StoredTable, shared_dir
 
 
 def _nearest(neighbours: DataFrame) -> StoredTable:
@@ -61,3 +63,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large.remove()
     ends = now.rows.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     return ends.unionByName(now.rows.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
+
+
+def components_by_key(nodes: DataFrame, facts: Sequence[str], may_link: Column,
+                      verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (vertex, component) of nodes in which similar ones share at least one key.
+
+    ``nodes`` has ``node`` (bigint), ``keys`` (an array), ``rank`` and the columns
+    in ``facts``.  ``may_link`` is a cheap test of a pair, on those columns with
+    the suffixes ``_u`` and ``_v``.  ``verify`` takes the pairs (u, v) that pass
+    and returns those that are linked.
+
+    First every key's nodes are compared only with the one of lowest rank, which
+    joins most groups at once.  Then all pairs that share a key but are still in
+    different components are compared, so no link between components is missed.
+    """
+    shared_dir(nodes.sparkSession)
+    u_facts, v_facts = (nodes.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts])
+                        for s in "uv")
+    entries = nodes.select(F.explode("keys").alias("key"), F.col("node").alias("v"), "rank")
+    stars = (entries.groupBy("key").agg(F.min(F.struct("rank", "v")).alias("u"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("key", F.col("u.v").alias("u")).checkpoint())
+    shared = entries.drop("rank").join(stars, "key").checkpoint()
+    tried = (shared.where("u <> v").select("u", "v").distinct().checkpoint()
+             .join(u_facts, "u").join(v_facts, "v").where(may_link).select("u", "v").checkpoint())
+    links = verify(tried).checkpoint()
+    components = StoredTable(connected_components(links), "components").rows
+    labelled = shared.join(components, F.col("v") == F.col("vertex"), "left").select(
+        "key", "v", F.coalesce("component", "v").alias("component_v")).checkpoint()
+    mixed = labelled.groupBy("key").agg(F.min("component_v").alias("a"), F.max("component_v").alias("b"))
+    right = labelled.join(mixed.where("a < b").select("key").checkpoint(), "key").join(v_facts, "v").checkpoint()
+    left = right.select("key", *[F.col(c).alias(c[:-1] + "u") for c in right.columns if c != "key"])
+    cross = (left.join(right, "key").where("component_u <> component_v AND u < v").where(may_link)
+             .select("u", "v").distinct().checkpoint())
+    if cross.isEmpty():
+        return components
+    return StoredTable(connected_components(links.unionByName(verify(cross))), "components").rows

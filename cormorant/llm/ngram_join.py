@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cormorant.llm.components import connected_components
+from cormorant.llm.components import components_by_key
 from cormorant.llm.hash_exchange import LOW_BITS, chunked, found_in, messages_to, row_key, short_keys
 from cormorant.llm.words import mix, slices, split_words
 from cormorant.session import StoredTable, shared_dir
 
 #: A frequent n-gram is one in more than this share of the documents.
 FREQUENT_SHARE = 0.005
+SKETCH_BITS = 512
 #: Texts that one verifying task gets at most, about.
 GROUP_ROWS = 2000
 
@@ -111,6 +112,12 @@ def signatures(hashes: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarr
     return np.unique(np.concatenate(out))
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of hashes fall on it."""
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index_chunk(texts: pa.Table, answers: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """Size, own n-grams, set key and index keys of each document; its text too, if it has keys."""
     known = [np.frombuffer(h, dtype="<u4").astype(np.uint64) | np.uint64(b << 32)
@@ -130,14 +137,15 @@ def _index_chunk(texts: pa.Table, answers: pa.Table, width: int, percent: int, b
             content = hashes.tobytes() or row["row_key"].to_bytes(8, "little", signed=True)
             out.append((row["doc_id"], row["row_key"], len(hashes), int(np.count_nonzero(~shared)),
                         hashlib.blake2b(content, digest_size=16).digest(), keys.view(np.int64),
-                        row["text"] if len(keys) else None))
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.string()]
+                        _sketch(hashes), row["text"] if len(keys) else None))
+    longs = pa.list_(pa.int64())
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), longs, longs, pa.string()]
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                    names=["doc_id", "row_key", "n_shingles", "n_own", "set_key", "keys", "text"])
+                    names=["doc_id", "row_key", "n_shingles", "n_own", "set_key", "keys", "sketch", "text"])
 
 
 def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, row_key, n_shingles, n_own (those that no other has), set_key, keys and text."""
+    """Per document: doc_id, row_key, n_shingles, n_own (those that no other has), set_key, keys, sketch and text."""
     texts, buckets, documents = chunked(docs)
     frequent = FREQUENT_SHARE * documents
     by_chunk, sent = texts.groupBy("chunk"), "chunk int, bucket int, hashes binary, counts binary"
@@ -145,7 +153,8 @@ def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
     answers = asked.groupBy("bucket").applyInArrow(lambda m: _answer_counts(m, frequent), sent)
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda t, a: _index_chunk(t, a, width, percent, buckets),
-        "doc_id bigint, row_key bigint, n_shingles bigint, n_own bigint, set_key binary, keys array<bigint>, text string")
+        "doc_id bigint, row_key bigint, n_shingles bigint, n_own bigint, set_key binary, keys array<bigint>, "
+        "sketch array<bigint>, text string")
 
 
 def _verify(sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -175,51 +184,27 @@ def _verify(sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
 
 
 def _may_link(percent: int) -> Column:
-    """Whether the sizes, and the n-grams that only one of the two has, leave a pair of sets a chance."""
-    shared = F.least(F.expr("size_u - own_u"), F.expr("size_v - own_v"))
-    union = F.greatest(F.expr("size_u + own_v"), F.expr("size_v + own_u"))
-    return shared * 100 >= union * percent
-
-
-def _components(sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The component (vertex, component) of each set that is linked to another one.
+    """Whether a pair's sizes and parity sketches leave it a chance.
 
-    First every key's sets are compared with one of them only, the one with the
-    fewest n-grams of its own, which joins most groups at once.  Then pairs that
-    share a key but are still in different components are compared one by one.
+    A bit of a sketch tells whether an odd number of the set's n-grams fall on
+    it.  Each bit in which two sketches differ therefore stands for at least one
+    n-gram that only one of the sets has.
     """
-    entries = sets.select(F.explode("keys").alias("key"), F.col("node").alias("v"),
-                          F.col("n_shingles").alias("size_v"), F.col("n_own").alias("own_v"))
-    stars = entries.groupBy("key").agg(F.min(F.struct("own_v", "v", "size_v")).alias("u"),
-                                       F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = stars.select("key", F.col("u.v").alias("u"), F.col("u.size_v").alias("size_u"),
-                         F.col("u.own_v").alias("own_u")).checkpoint()
-    shared = entries.join(stars, "key").checkpoint()
-    tried = shared.where("u <> v").where(_may_link(percent)).select("u", "v").distinct().checkpoint()
-    links = _verify(sets, tried, width, percent).checkpoint()
-    components = StoredTable(connected_components(links), "components").rows
-    labelled = shared.drop("u", "size_u", "own_u").join(components, F.col("v") == F.col("vertex"), "left").select(
-        "key", "v", "size_v", "own_v", F.coalesce("component", "v").alias("component_v")).checkpoint()
-    mixed = labelled.groupBy("key").agg(F.min("component_v").alias("a"), F.max("component_v").alias("b"))
-    right = labelled.join(mixed.where("a < b").select("key").checkpoint(), "key").checkpoint()
-    left = right.select("key", *[F.col(c).alias(c.replace("_v", "_u")) for c in ("size_v", "own_v", "component_v")],
-                        F.col("v").alias("u"))
-    cross = (left.join(right, "key").where("component_u <> component_v AND u < v").where(_may_link(percent))
-             .select("u", "v").distinct().checkpoint())
-    if cross.isEmpty():
-        return components
-    more = _verify(sets, cross, width, percent)
-    return StoredTable(connected_components(links.unionByName(more)), "components").rows
+    bits = " + ".join(f"bit_count(sketch_u[{i}] ^ sketch_v[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"greatest(abs(n_shingles_u - n_shingles_v), {bits}) * {100 + percent}"
+                  f" <= {100 - percent} * (n_shingles_u + n_shingles_v)")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: doc_id, row_key, n_shingles, set_key, and head, the first document of its component."""
     rows = StoredTable(_index(docs, width, percent), "ngram-index").rows
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
-    sets = (rows.groupBy("set_key").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "n_own", "keys", "text")])
+    sets = (rows.groupBy("set_key").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "n_own", "keys", "sketch", "text")])
             .withColumn("node", F.monotonically_increasing_id()))
     sets = StoredTable(sets, "ngram-sets").rows
-    components = _components(sets.where("size(keys) > 0"), width, percent)
+    indexed = sets.where("size(keys) > 0")
+    components = components_by_key(indexed.withColumnRenamed("n_own", "rank"), ["n_shingles", "sketch"],
+                                   _may_link(percent), lambda pairs: _verify(indexed, pairs, width, percent))
     placed = sets.join(components, sets.node == components.vertex, "left").select(
         "set_key", "first", F.coalesce("component", "node").alias("component")).checkpoint()
     heads = placed.groupBy("component").agg(F.min("first").alias("head")).checkpoint()

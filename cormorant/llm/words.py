@@ -16,6 +16,7 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SIGNS = _SPACE | np.isin(np.arange(256), [c for c in range(33, 127) if not chr(c).isalnum()])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _MUL_A, _MUL_B, _MUL_C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
@@ -90,8 +91,11 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text (null: none); with ``lower``, A to Z count as a to z."""
+def split_words(texts: pa.Array, lower: bool = False, signs: bool = True) -> Words:
+    """Words of every text (null: none).
+
+    With ``lower``, A to Z count as a to z; without ``signs``, ASCII punctuation counts as white space.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -99,7 +103,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~(_SPACE if signs else _SIGNS)[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
