@@ -75,7 +75,7 @@ def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     return out
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte range, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
@@ -111,7 +111,7 @@ def split_words(texts: pa.Array, lower: bool = False, signs: bool = True) -> Wor
     last = offsets[1:][np.diff(offsets) > 0] - 1
     starts[begin], ends[last] = inside[begin], inside[last]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), _hash_words(data, starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), hash_spans(data, starts, ends))
 
 
 def slices(batch: pa.RecordBatch | pa.Table, text_col: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
