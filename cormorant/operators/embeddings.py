@@ -59,7 +59,11 @@ def sum_embeddings(df: DataFrame, vec: str, by: Sequence[str], weight: str | Col
             "__x", F.col("__x") * F.col("__w"))
     sums = comps.groupBy(*by, "__k").agg(F.sum("__x").alias("__s"))
     vecs = sums.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("__k", "__s"))).alias("__c"))
-    res = n.join(vecs, list(by), "left")
+    vecs = vecs.select(*[F.col(b).alias(f"__by_{b}") for b in by], "__c")
+    same = F.lit(True)
+    for b in by:  # null is a group of its own
+        same = same & F.col(b).eqNullSafe(F.col(f"__by_{b}"))
+    res = n.join(vecs, same, "left")
     scale = (F.lit(1.0) / F.col("n")) if (isinstance(weight, str) and weight == "mean") else F.lit(1.0)
     return res.select(*by, "n", F.coalesce(F.transform("__c", lambda e: e["__s"] * scale),
                                            F.array().cast("array<double>")).alias(out))

@@ -7,6 +7,8 @@ the depth, and a lost executor only recomputes the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 import math
 
 from pyspark.sql import DataFrame
@@ -21,8 +23,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "parent_id",
-                     max_levels: int = 1_000_000) -> DataFrame:
+def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "parent_id") -> DataFrame:
     """Root, level and left-to-right position of every node reachable from a root.
 
     A node whose parent is null or not a node is a root (level 0).  The
@@ -44,7 +45,7 @@ def hierarchy_levels(edges: DataFrame, node: str = "node_id", parent: str = "par
                                                F.array(F.col("n")).alias("path"))
     levels = [_cut(level0)]
     frontier = levels[0]
-    for lvl in range(1, max_levels + 1):
+    for lvl in count(1):
         up = frontier.select(F.col("n").alias("p"), "root_id", F.col("path").alias("__ppath"))
         nxt = _cut(children.join(up, "p").select(
             "n", "root_id", F.lit(lvl).alias("level"), F.concat(F.col("__ppath"), F.array(F.col("n"))).alias("path")))

@@ -126,8 +126,11 @@ def running_sums_within(df: DataFrame, by: Sequence[str], order: Sequence[Column
         return run
     totals = df.groupBy(*by).agg(*[F.sum(v).alias(k) for k, v in values.items()])
     offsets = global_running_sums(totals, by_cols, {f"__g_{k}": F.col(k) for k in values}, buckets, False)
-    offsets = offsets.select(*by, *[F.col(f"__g_{k}") for k in values])
-    out = run.join(offsets, list(by), "left")
+    offsets = offsets.select(*[F.col(b).alias(f"__by_{b}") for b in by], *[F.col(f"__g_{k}") for k in values])
+    same = F.lit(True)
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"__by_{b}"))
+    out = run.join(offsets, same, "left").drop(*[f"__by_{b}" for b in by])
     return out.withColumns({k: F.col(k) - F.coalesce(F.col(f"__g_{k}"), F.lit(0)) for k in values}).drop(
         *[f"__g_{k}" for k in values])
 

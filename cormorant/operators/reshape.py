@@ -22,20 +22,16 @@ def explode_list(df: DataFrame, col: str, sep: str = ", ", out: str = "item") ->
 
 
 def multi_hot(df: DataFrame, col: str, sep: str = ", ", values: Sequence[str] | None = None,
-              max_values: int = 1000, prefix: str = "") -> DataFrame:
+              prefix: str = "") -> DataFrame:
     """One 0/1 indicator column per distinct item of a delimited string.
 
-    The item list is the one bounded result brought to the driver (it
-    fixes the schema; more than ``max_values`` items is an error).  Each
+    Only the distinct items reach the driver, as they are the columns.  Each
     indicator is an ``array_contains`` on the row itself, so no pivot
     shuffle or join back is needed.
     """
     items = split_list(F.col(col), sep)
     if values is None:
-        found = (df.select(F.explode(items).alias("__i")).distinct().limit(max_values + 1)
-                   .orderBy("__i").collect())
-        if len(found) > max_values:
-            raise ValueError(f"more than {max_values} distinct items in {col}")
+        found = (df.select(F.explode(items).alias("__i")).where("__i IS NOT NULL").distinct().orderBy("__i").collect())
         values = [r["__i"] for r in found]
     return df.withColumns({f"{prefix}{v}": F.coalesce(F.array_contains(items, F.lit(v)), F.lit(False)).cast("int")
                            for v in values})

@@ -88,16 +88,13 @@ def rank_lookup(values: DataFrame, probes: DataFrame, by: Sequence[str], value_c
     references is taken in value order, probes first on ties; no theta
     join.  Probes keep all their columns.
     """
-    refs = values.select(*by, F.col(value_col).alias("__v"), F.lit(1).alias("__ref"),
-                         F.lit(None).cast("bigint").alias("__pid")).where(F.col("__v").isNotNull())
-    p = probes.withColumn("__pid", F.monotonically_increasing_id())
-    pr = p.select(*by, F.col(probe_col).alias("__v"), F.lit(0).alias("__ref"), "__pid").where(
-        F.col("__v").isNotNull())
-    both = refs.unionByName(pr)
-    run = running_sums_within(both, by, [F.col("__v").asc(), F.col("__ref").asc(), F.col("__pid").asc()],
-                              {out: F.col("__ref")}, inclusive=False)
-    ranks = run.where(F.col("__ref") == 0).select("__pid", F.col(out).cast("bigint").alias(out))
-    return p.join(ranks, "__pid", "inner").drop("__pid")
+    refs = values.select(*by, F.col(value_col).alias("__v"), F.lit(1).alias("__ref"))
+    asked = probes.select(*by, F.col(probe_col).alias("__v"), F.lit(0).alias("__ref"),
+                          F.struct(*probes.columns).alias("__row"))
+    both = refs.unionByName(asked, allowMissingColumns=True).where(F.col("__v").isNotNull())
+    run = running_sums_within(both, by, [F.col("__v").asc(), F.col("__ref").asc()], {out: F.col("__ref")},
+                              inclusive=False)
+    return run.where(F.col("__ref") == 0).select("__row.*", F.col(out).cast("bigint").alias(out))
 
 
 def match_pair_sum(df: DataFrame, by: Sequence[str], pos: str, col: str, target: int | float,
@@ -258,14 +255,14 @@ def stencil_max(cells: DataFrame, by: Sequence[str], r: str, c: str, value: str,
                    .groupBy(*by).agg(F.max("__s").cast("bigint").alias(out)))
 
 
-def price_history(bars: DataFrame, symbol_col: str, symbols: Sequence, period_col: str,
+def price_history(bars: DataFrame, symbol_col: str, symbols: Sequence | None, period_col: str,
                   start=None, end=None, period: int | None = None) -> DataFrame:
-    """A chosen set of symbols' rows for an inclusive range, or a trailing ``period`` ending at ``end``."""
+    """A chosen set of symbols' rows (None: all) for an inclusive range, or a trailing ``period`` ending at ``end``."""
     if period is not None:
         if end is None:
             raise ValueError("a trailing period needs an explicit end")
         start = end - period + 1
-    cond = F.col(symbol_col).isin(list(symbols))
+    cond = F.lit(True) if symbols is None else F.col(symbol_col).isin(list(symbols))
     if start is not None:
         cond = cond & (F.col(period_col) >= F.lit(start))
     if end is not None:

@@ -43,12 +43,22 @@ def draw_column(df: DataFrame, seed: int, key: Iterable[str] | None = None,
     return df.withColumn(name, keyed_uniform(seed, *_key_cols(df, key)))
 
 
+def number_repeats(df: DataFrame, name: str = "__repeat") -> DataFrame:
+    """Number equal rows from 1, so that a keyed draw can tell them apart."""
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return distinct.withColumn(name, F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__n")
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int,
                 key: Iterable[str] | None = None) -> DataFrame:
     """Keep each row with probability ``fraction``, without replacement.
 
-    Rows equal in ``key`` (all columns by default) share their draw.
+    Rows equal in ``key`` share their draw.  Without a key every row has its
+    own, repeated rows too.
     """
+    if key is None:
+        df = number_repeats(df)
+        return draw_column(df, seed).where(F.col("__u") < F.lit(fraction)).drop("__u", "__repeat")
     return draw_column(df, seed, key).where(F.col("__u") < F.lit(fraction)).drop("__u")
 
 

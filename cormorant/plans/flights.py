@@ -424,7 +424,7 @@ def _dummy_names(fitted_stages, with_dow: bool) -> list[str]:
 def flights_duration_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares of duration on km, origin and weekday dummies, as named terms."""
     train, _ = _duration_split(spark, base_dir)
-    stages = _duration_stages(True) + [LinearRegression(labelCol="duration", regParam=0.0, solver="normal")]
+    stages = _duration_stages(True) + [LinearRegression(labelCol="duration", regParam=0.0)]
     fitted = Pipeline(stages=stages).fit(train)
     lm = fitted.stages[-1]
     names = _dummy_names(fitted.stages, True)
@@ -472,7 +472,7 @@ def flights_duration_grid(spark: SparkSession, base_dir: str, k: int = 5, parall
 def flights_duration_staged_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index, dummy, assemble and least-squares stages fitted as one pipeline, scoring test flights."""
     train, test = _duration_split(spark, base_dir)
-    pipe = Pipeline(stages=_duration_stages(True) + [LinearRegression(labelCol="duration", solver="normal")])
+    pipe = Pipeline(stages=_duration_stages(True) + [LinearRegression(labelCol="duration")])
     fitted = pipe.fit(train)
     return fitted.transform(test).select("org", "dow", "km", "duration", "prediction")
 

@@ -352,8 +352,7 @@ def walkscore_join_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def homes_time_split(spark: SparkSession, base_dir: str, test_days: int = 45) -> DataFrame:
     """Train/test by a cutoff 45 days before the last off-market date, censoring test durations."""
     h = homes(spark, base_dir).withColumns({"__start": iso_date("list_date"), "__end": iso_date("off_mkt_date")})
-    h = h.where(F.col("__start").isNotNull())
-    s = splits.time_split(h, "__start", "__end", test_days)
+    s = splits.time_split(h, "__start", "__end", test_days).where(F.col("__start").isNotNull())
     s = splits.censor_duration(s, "__start", "days_on_market", "cutoff")
     return s.select("listing_id", "modified_at", "split", "cutoff", F.col("days_on_market").cast("int"),
                     F.col("days_on_market_original").cast("int"))
@@ -361,7 +360,7 @@ def homes_time_split(spark: SparkSession, base_dir: str, test_days: int = 45) ->
 
 TIME_SPLIT_SQL = f"""
 WITH h AS (SELECT *, {ISO.format(c='list_date')} AS s, {ISO.format(c='off_mkt_date')} AS e FROM homes),
-c AS (SELECT CAST(max(e) - INTERVAL 45 DAY AS DATE) AS cutoff FROM h WHERE s IS NOT NULL),
+c AS (SELECT CAST(max(e) - INTERVAL 45 DAY AS DATE) AS cutoff FROM h),
 t AS (SELECT h.*, cutoff, CASE WHEN e < cutoff THEN 'train' WHEN e >= cutoff AND s <= cutoff THEN 'test' END AS split
       FROM h, c WHERE s IS NOT NULL)
 SELECT listing_id, modified_at, split, cutoff,
@@ -470,10 +469,10 @@ def price_model_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     duplicated coordinate cannot multiply a listing), -1 when unknown;
     missing numbers become -1 as well.
     """
-    cur = with_list_year(_norm_city(current_listings(spark, base_dir))).where(
-        F.col("sales_close_price").isNotNull())
+    cur = with_list_year(_norm_city(current_listings(spark, base_dir)))
     cur = cur.withColumns({"__start": iso_date("list_date"), "__end": iso_date("off_mkt_date")})
-    cur = splits.time_split(cur.where(F.col("__start").isNotNull()), "__start", "__end", 45)
+    cur = splits.time_split(cur, "__start", "__end", 45).where("__start IS NOT NULL AND sales_close_price IS NOT NULL")
+    cur = splits.censor_duration(cur, "__start", "days_on_market", "cutoff")
     w = _walk_scores(spark, base_dir).groupBy("w_lat", "w_lon").agg(
         F.avg("walk_score").alias("walk_score"), F.avg("bike_score").alias("bike_score"))
     cur = cur.withColumns({"__lat": F.round("latitude", 5), "__lon": F.round("longitude", 5)})
@@ -495,16 +494,21 @@ def price_feature_stages():
             encode.assemble_features(MODEL_FEATURES)]
 
 
-def _gbt():
-    return GBTRegressor(labelCol="sales_close_price", seed=42, maxBins=64)
+def _bins(train: DataFrame) -> int:
+    """Bins enough for every city and school district, and one for unseen ones."""
+    return max(64, 1 + max(train.agg(F.count_distinct("city"), F.count_distinct("school_district_number")).first()))
+
+
+def _gbt(train: DataFrame):
+    return GBTRegressor(labelCol="sales_close_price", seed=42, maxBins=_bins(train))
 
 
 def homes_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees and a random forest for sale price, compared on time-split test rows."""
     train, test = price_model_frames(spark, base_dir)
     scored = {}
-    for name, est in (("gbt", _gbt()), ("forest", RandomForestRegressor(labelCol="sales_close_price", seed=42,
-                                                                          maxBins=64))):
+    for name, est in (("gbt", _gbt(train)), ("forest", RandomForestRegressor(labelCol="sales_close_price", seed=42,
+                                                                          maxBins=_bins(train)))):
         model = Pipeline(stages=price_feature_stages() + [est]).fit(train)
         scored[name] = model.transform(test)
     out = evaluate.compare_models(
@@ -516,7 +520,7 @@ def homes_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -
     """The ten largest importances of the boosted-tree price model, by input column name."""
     from cormorant.operators.models import feature_importances
     train, _ = price_model_frames(spark, base_dir)
-    model = Pipeline(stages=price_feature_stages() + [_gbt()]).fit(train)
+    model = Pipeline(stages=price_feature_stages() + [_gbt(train)]).fit(train)
     names = [{"city_idx": "city", "school_district_idx": "school_district_number"}.get(f, f) for f in MODEL_FEATURES]
     train.unpersist()
     return feature_importances(spark, model.stages[-1], names, k)
@@ -525,7 +529,7 @@ def homes_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -
 def homes_model_save_score(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Save the fitted price pipeline, load it back and score the test rows with the loaded copy."""
     train, test = price_model_frames(spark, base_dir)
-    model = Pipeline(stages=price_feature_stages() + [_gbt()]).fit(train)
+    model = Pipeline(stages=price_feature_stages() + [_gbt(train)]).fit(train)
     path = folder or job_dir(spark, "homes_price_pipeline")
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
@@ -548,16 +552,13 @@ SELECT city, CAST(greatest(max(g), 0) AS DOUBLE) AS best_gain FROM r GROUP BY ci
 
 
 def city_value_history(spark: SparkSession, base_dir: str, cities: list[str] | None = None,
-                       start: int | None = None, end: int | None = None, period: int | None = 5) -> DataFrame:
+                       start: int | None = None, end: int | None = None, period: int | None = None) -> DataFrame:
     """Chosen cities' median values for a year range or a trailing period.
 
-    Without arguments: the five alphabetically first cities over the last
-    five years of the table.
+    Without arguments, all cities and all years.
     """
     hv = load_table(spark, base_dir, "home_values")
-    if end is None and start is None:
+    if end is None and period is not None:
         end = hv.agg(F.max("year")).first()[0]
-    if cities is None:
-        cities = [r[0] for r in hv.select("city").distinct().orderBy("city").limit(5).collect()]
     out = sequences.price_history(hv, "city", cities, "year", start, end, period if start is None else None)
     return out.select("city", "year", "median_home_value")

@@ -138,11 +138,11 @@ def movie_ratings_review_recommendations(spark: SparkSession, base_dir: str, use
                                          n: int = 10) -> DataFrame:
     """Chosen users' latest ratings (best first) beside their recommendations.
 
-    Without ``users``, the three smallest user ids are chosen.
+    Without ``users``, all users are chosen.
     """
     latest = latest_ratings(movie_ratings(spark, base_dir)).where(F.col("rating").isNotNull())
     if users is None:
-        chosen = latest.select("user_id").distinct().orderBy("user_id").limit(3)
+        chosen = latest.select("user_id").distinct()
     else:
         chosen = spark.createDataFrame([(int(u),) for u in users], "user_id int")
     recs = movie_ratings_top_recommendations(spark, base_dir, n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import keyed_uniform, squash_spaces
-from cormorant.operators import clean, sequences, transforms
+from cormorant.operators import clean, sequences, splits, transforms
 from cormorant.sources import load_table
 
 
@@ -36,7 +36,8 @@ def voter_title_values(spark: SparkSession, base_dir: str, seed: int = 5) -> Dat
     """A value per voting record by title: a keyed uniform draw for councilmembers, 2 for the mayor, else 0."""
     v = voters(spark, base_dir)
     t = F.col("title")
-    draw = keyed_uniform(seed, "vote_date", "agenda_item_id", "title", "voter_name", "vote")
+    v = splits.number_repeats(v)
+    draw = keyed_uniform(seed, "vote_date", "agenda_item_id", "title", "voter_name", "vote", "__repeat")
     v = transforms.assign_by_rules(v, "random_val", [(t == "Councilmember", draw), (t == "Mayor", F.lit(2.0))],
                                    F.lit(0.0))
     return v.select("vote_date", "agenda_item_id", "title", "voter_name", "random_val")

@@ -80,17 +80,10 @@ class StoredTable:
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_result(df, release=(), max_rows: int = 100_000):
-    """Compute a small result now, release cached inputs, and return it as a DataFrame.
-
-    For jobs whose output is bounded (metrics, grids, coefficients): the
-    rows are collected (at most ``max_rows``, else an error), the persisted
-    inputs in ``release`` are unpersisted so long sessions do not fill
-    executor memory, and the rows are returned with the same schema.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows")
+def small_result(df: DataFrame, release=()) -> DataFrame:
+    """Compute a job's result now, in the shared folder, and release the cached inputs it needed."""
+    shared_dir(df.sparkSession)
+    out = df.checkpoint()
     for r in release:
         r.unpersist()
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return out

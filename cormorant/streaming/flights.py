@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cormorant.functions import flight_event_ts
 from cormorant.session import job_dir
 from cormorant.sources import table_stream
-from cormorant.streaming.keyed_table import KeyedTable, latest_by
-from cormorant.streaming.runner import run_upsert_stream
+from cormorant.streaming.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -25,23 +24,41 @@ def row_key(cols) -> F.Column:
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, has_table: bool) -> None:
-    """Append one batch's new distinct rows to the ingest table.
+def stored_flights(spark: SparkSession, table_path: str) -> DataFrame:
+    """The distinct records ingested so far, with their key, report date and batch."""
+    schema = f"{FLIGHTS_SCHEMA}, event_ts timestamp_ntz, __key string, reported_date date, batch bigint"
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
+    """Append one batch's new distinct rows to the ingest table and return them.
 
     Rows are keyed by content; repeats inside the batch collapse and rows
     already stored by an earlier batch are removed by an anti join on the
-    key.  The batch is written to its own ``batch=<id>`` folder in
-    overwrite mode, so a replay after a failure rewrites it instead of
-    appending twice.
+    key.  Repeats share their report time, so only the report dates of the
+    batch are read for that.  The batch is written to its own ``batch=<id>``
+    folder in overwrite mode, so a replay after a failure rewrites it instead
+    of appending twice.
     """
     spark = batch.sparkSession
-    keyed = (batch.withColumn("event_ts", flight_event_ts())
-                  .withColumn("__key", row_key(FLIGHT_COLUMNS))
+    keyed = (batch.withColumns({"event_ts": flight_event_ts(), "__key": row_key(FLIGHT_COLUMNS),
+                                "reported_date": F.to_date("reported_at")})
                   .dropDuplicates(["__key"]))
-    if has_table:
-        seen = spark.read.parquet(table_path).where(F.col("batch") < batch_id).select("__key")
-        keyed = keyed.join(seen, "__key", "left_anti")
-    keyed.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        dates = batch.agg(F.to_date(F.min("reported_at")), F.to_date(F.max("reported_at"))).first()
+        seen = stored_flights(spark, table_path).where(
+            (F.col("batch") < batch_id) & F.col("reported_date").between(F.lit(dates[0]), F.lit(dates[1])))
+        keyed = keyed.join(seen.select("__key"), "__key", "left_anti")
+    keyed.write.mode("overwrite").partitionBy("reported_date").parquet(f"{table_path}/batch={batch_id}")
+    return stored_flights(spark, table_path).where(F.col("batch") == batch_id)
+
+
+def _run(stream: DataFrame, write, checkpoint: str):
+    query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
 def flights_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -52,76 +69,83 @@ def flights_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     already read and the stored keys keep later repeats out.
     """
     out_dir = out_dir or job_dir(spark, "flights_ingest")
-    table_path, checkpoint = f"{out_dir}/table", f"{out_dir}/checkpoint"
     stream = table_stream(spark, base_dir, "flights", FLIGHTS_SCHEMA, max_files_per_trigger)
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    _run(stream, lambda batch, n: ingest_batch(batch, n, f"{out_dir}/table"), f"{out_dir}/checkpoint")
+    return stored_flights(spark, f"{out_dir}/table").select(*FLIGHT_COLUMNS, "event_ts")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table_path, fs.exists(fs_path))
 
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS, "event_ts")
+HOUR_COLUMNS = "org string, hour_start timestamp_ntz, flights bigint, avg_delay double"
 
 
-def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None, dedupe_delay: str = "1 day") -> DataFrame:
-    """Streaming flights and mean delay per origin and event hour, dropping records reported too late.
-
-    A record counts only when reported at most 24 hours after its event
-    hour ends; later ones are counted in the ``late_rows`` metric and
-    logged.  Exact repeats count once (de-duplication state is bounded by a
-    watermark on the report time, which is the arrival order).  Running
-    aggregates are upserted per (origin, hour) after every batch; the
-    aggregation state holds one row per (origin, hour), which grows with
-    the time span covered, not with the number of records.
+def _closes() -> F.Column:
+    """The report time after which an hour's records come too late."""
+    return F.col("hour_start") + F.expr("INTERVAL 25 HOURS")
+
+
+def _add_up(df: DataFrame) -> DataFrame:
+    """Merge rule of the hourly table: counts and sums of one hour add up."""
+    return df.groupBy("org", "hour_start").agg(*[F.sum(c).alias(c) for c in ("flights", "delays", "delay_sum")])
+
+
+def _hourly(sums: DataFrame) -> DataFrame:
+    mean = F.when(F.col("delays") > 0, F.col("delay_sum") / F.col("delays"))
+    return sums.select("org", "hour_start", "flights", mean.alias("avg_delay"))
+
+
+def follow_hours(spark: SparkSession, base_dir: str, table: str, out_dir: str,
+                 max_files_per_trigger: int | None = None) -> KeyedTable:
+    """Keep hourly flight counts and delays of the record stream ``table`` under ``out_dir``.
+
+    Each batch's new distinct records are added to one row per (origin, hour).
+    Records reported more than 24 hours after their hour's end are left out and
+    logged.  Once any record is reported later than that, the hour can't change
+    any more; it is then appended, once, to the table in ``<out_dir>/closed``.
+    A batch that is repeated after a failure overwrites or skips its own work.
     """
+    sums = KeyedTable(spark, f"{out_dir}/sums", _add_up, ["org", "hour_start"], buckets=8)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = ingest_batch(batch, batch_id, f"{out_dir}/records")
+        fresh = fresh.withColumn("hour_start", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
+        seen = fresh.agg(F.max("reported_at").alias("newest"), F.count_if(F.col("reported_at") > _closes()).alias("late"))
+        seen.write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}")
+        progress = spark.read.parquet(f"{out_dir}/progress")
+        before = progress.where(F.col("batch") < batch_id).agg(F.max("newest")).first()[0]
+        newest = progress.where(F.col("batch") <= batch_id).agg(F.max("newest")).first()[0]
+        log.info("batch %d: %d records came too late", batch_id,
+                 progress.where(F.col("batch") == batch_id).first()["late"])
+        counted = fresh.where(F.col("reported_at") <= _closes()).groupBy("org", "hour_start").agg(
+            F.count(F.lit(1)).alias("flights"), F.count("delay").alias("delays"), F.sum("delay").alias("delay_sum"))
+        sums.upsert(counted, str(batch_id))
+        hours = sums.read()
+        if hours is not None and newest is not None:
+            closed = _hourly(hours.where(_closes() < F.lit(newest)))
+            if before is not None:
+                closed = closed.where(_closes() >= F.lit(before))
+            closed.write.mode("overwrite").parquet(f"{out_dir}/closed/batch={batch_id}")
+
+    _run(table_stream(spark, base_dir, table, FLIGHTS_SCHEMA, max_files_per_trigger), add, f"{out_dir}/checkpoint")
+    return sums
+
+
+def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming flights and mean delay per origin and event hour, dropping records reported too late."""
     out_dir = out_dir or job_dir(spark, "flights_hourly_delay")
-    stream = table_stream(spark, base_dir, "flights", FLIGHTS_SCHEMA, max_files_per_trigger)
-    s = (stream.withColumn("event_ts", flight_event_ts())
-               .withColumn("hour_start", F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz")))
-    late = F.col("reported_at") > F.col("hour_start") + F.expr("INTERVAL 25 HOURS")
-    s = s.observe("lateness", F.count_if(late).alias("late_rows"), F.count(F.lit(1)).alias("rows"))
-    # Watermarks need a time-zone-aware timestamp; the report time is read as UTC.
-    kept = (s.where(~late).withColumn("__arrived", F.col("reported_at").cast("timestamp"))
-             .withWatermark("__arrived", dedupe_delay)
-             .dropDuplicates(FLIGHT_COLUMNS + ["__arrived"]))
-    agg = kept.groupBy("org", "hour_start").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
-                                                F.max("reported_at").alias("last_report"))
-    table = KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"), ["org", "hour_start"])
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
-
-    q = run_upsert_stream(agg, table, f"{out_dir}/checkpoint", prepare, output_mode="update", name="hourly")
-    late_total = 0
-    for progress in q.recentProgress:
-        row = (progress.get("observedMetrics") or {}).get("lateness")
-        late_total += (row["late_rows"] or 0) if row is not None else 0
-    log.info("hourly delay stream: %d records dropped as late", late_total)
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "org string, hour_start timestamp_ntz, flights bigint, avg_delay double")
-    return out.select("org", "hour_start", "flights", "avg_delay")
-
-
-def closed_hours(hourly: DataFrame) -> DataFrame:
-    """Rows of the hourly table that can no longer change.
-
-    An hour is final once a record reported more than 24 hours after the
-    hour ended has been seen (any later record for it would be late); the
-    newest report seen is the largest ``last_report`` in the table.
-    """
-    newest = hourly.select(F.max("last_report")).scalar()
-    return hourly.where(F.col("hour_start") + F.expr("INTERVAL 25 HOURS") < newest)
+    hours = follow_hours(spark, base_dir, "flights", out_dir, max_files_per_trigger).read()
+    return spark.createDataFrame([], HOUR_COLUMNS) if hours is None else _hourly(hours)
 
 
-def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The stored hourly table of a run (with ``last_report``), or None before the first batch."""
-    return KeyedTable(spark, f"{out_dir}/table", latest_by(["org", "hour_start"], "__batch"),
-                      ["org", "hour_start"]).read()
+def flights_hourly_closed_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly delay figures of a live feed, each written once, when its hour can no longer change.
+
+    The feed's files must arrive in the order of ``reported_at``.
+    """
+    out_dir = out_dir or job_dir(spark, "flights_closed_hours")
+    if follow_hours(spark, base_dir, "flight_feed", out_dir, max_files_per_trigger).read() is None:
+        return spark.createDataFrame([], HOUR_COLUMNS)
+    return spark.read.schema(HOUR_COLUMNS).parquet(f"{out_dir}/closed").select("org", "hour_start", "flights", "avg_delay")
 
 
 _EVENT_TS_SQL = ("make_timestamp(2024, mon, dom, CAST(floor(depart) AS INTEGER), "
@@ -135,3 +159,10 @@ h AS (SELECT *, date_trunc('hour', event_ts) AS hour_start FROM d)
 SELECT org, hour_start, count(*) AS flights, avg(delay) AS avg_delay FROM h
 WHERE reported_at <= hour_start + INTERVAL 25 HOUR GROUP BY 1, 2
 """
+
+CLOSED_HOURS_SQL = f"""
+WITH h AS (SELECT DISTINCT *, date_trunc('hour', {_EVENT_TS_SQL}) AS hour_start FROM flight_feed)
+SELECT org, hour_start, count(*) AS flights, avg(delay) AS avg_delay FROM h
+WHERE reported_at <= hour_start + INTERVAL 25 HOUR
+  AND hour_start + INTERVAL 25 HOUR < (SELECT max(reported_at) FROM flight_feed) GROUP BY 1, 2
+"""

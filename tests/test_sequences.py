@@ -69,6 +69,20 @@ def test_rank_lookup(spark):
     assert as_dict(out, "id", "rank") == {1: 2, 2: 2, 3: 4, 4: 0, 5: 0}
 
 
+def test_rank_lookup_with_many_small_partitions(spark):
+    rows = [(i, i % 3, float(i * 7 % 101)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, k int, v double").repartition(16)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    try:
+        got = as_dict(sequences.rank_lookup(df, df, ["k"], "v", "v", "rank"), "id", "rank")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert got == {i: sum(1 for _, g, w in rows if g == k and w < v) for i, k, v in rows}
+
+
 def first_pair_brute(vals, target):
     for j in range(len(vals)):
         for i in range(j - 1, -1, -1):

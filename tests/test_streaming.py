@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cormorant.streaming import flights as SF
@@ -60,17 +61,16 @@ def test_latest_version_never_replaced_by_older(spark, out_dir):
     assert s.read().first()["v"] == 2
 
 
-def test_hourly_stream_matches_batch_rule(spark, small_dir, out_dir):
+@pytest.mark.parametrize("batches", [1, 4])
+def test_hourly_stream_in_any_batches(spark, small_dir, out_dir, batches):
     fl = spark.read.parquet(os.path.join(small_dir, "flights.parquet"))
-    src = os.path.join(out_dir, "src")
-    a, b = fl.randomSplit([0.6, 0.4], 2)
-    write_part(a, src, "flights", 0)
-    write_part(b.unionByName(a.limit(20)), src, "flights", 1)
-    got = SF.flights_hourly_delay_stream(spark, src, os.path.join(out_dir, "h"), max_files_per_trigger=1)
-    stored = SF.hourly_table(spark, os.path.join(out_dir, "h"))
-    closed = SF.closed_hours(stored)
-    newest = stored.agg(F.max("last_report")).first()[0]
-    assert closed.count() > 0 and closed.where(F.col("last_report") > F.lit(newest)).count() == 0
+    src, target = os.path.join(out_dir, "src"), os.path.join(out_dir, "h")
+    parts = fl.randomSplit([1.0] * batches, 2)
+    for i, part in enumerate(parts):
+        write_part(part.unionByName(parts[0].limit(20)), src, "flights", i)
+        if i == batches // 2:  # stop and resume in the middle
+            SF.flights_hourly_delay_stream(spark, src, target, max_files_per_trigger=1)
+    got = SF.flights_hourly_delay_stream(spark, src, target, max_files_per_trigger=1)
     d = fl.distinct().withColumn("event_ts", SF.flight_event_ts()).withColumn(
         "hour_start", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
     d = d.where(F.col("reported_at") <= F.col("hour_start") + F.expr("INTERVAL 25 HOURS"))
@@ -78,6 +78,19 @@ def test_hourly_stream_matches_batch_rule(spark, small_dir, out_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_closed_hours_are_written_once(spark, small_dir, out_dir):
+    feed = spark.read.parquet(os.path.join(small_dir, "flight_feed.parquet"))
+    whole = SF.flights_hourly_closed_hours(spark, small_dir)
+    times = sorted(r[0] for r in feed.select("reported_at").collect())
+    cut = F.lit(times[len(times) // 2])
+    src, target = os.path.join(out_dir, "src"), os.path.join(out_dir, "c")
+    write_part(feed.where(F.col("reported_at") <= cut), src, "flight_feed", 0)
+    first = SF.flights_hourly_closed_hours(spark, src, target).collect()
+    write_part(feed.where(F.col("reported_at") > cut), src, "flight_feed", 1)
+    got = SF.flights_hourly_closed_hours(spark, src, target)
+    assert sorted(got.collect(), key=str) == sorted(whole.collect(), key=str) and set(first) < set(got.collect())
+
+
 def test_listing_upsert_keeps_latest_version(spark, small_dir, out_dir):
     homes = spark.read.parquet(os.path.join(small_dir, "homes.parquet"))
     t = upserts.listing_table(spark, os.path.join(out_dir, "l"))
