@@ -72,14 +72,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("near", "far")]
     links = links.select("message_id", F.coalesce(*earlier).alias("reply_to")).where("reply_to IS NOT NULL").distinct()
     links = links.groupBy("message_id").agg(F.min("reply_to").alias("reply_to"))
-    up = StoredTable(links.select("message_id", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth")),
-                     "reply-links")
-    while True:  # each round doubles the distance to the message that ``top`` points at
+    up = StoredTable(links.select("message_id", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth"),
+                                  F.lit(True).alias("moved")), "reply-links")
+    while True:  # each round doubles the distance to the message that ``top`` points at, until that is the first one
         above = up.rows.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = up.rows.join(above, "top", "left")
-        further = StoredTable(joined.select("message_id", "reply_to", F.coalesce("next", "top").alias("top"),
-                                            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                            F.col("next").isNotNull().alias("moved")), "reply-links")
+        joined = up.rows.where("moved").join(above, "top", "left").select(
+            "message_id", "reply_to", F.coalesce("next", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
+        further = StoredTable(joined.unionByName(up.rows.where("NOT moved")), "reply-links")
         done = further.rows.where("moved").isEmpty()
         up.remove()
         up = further
