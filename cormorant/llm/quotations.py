@@ -26,9 +26,10 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     """Add ``own_text``, the message without quotations, and ``passages``, a hash for each quote level.
 
     Level 0 is the message's own text.  Line breaks, case and white space don't matter to the hashes.
+    Lines that introduce a quotation are left out, quoted ones too.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n?", "\n")
-    kept = F.filter(F.split(text, "\n"), lambda x: ~x.rlike(ATTRIBUTION))
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.regexp_replace(x, r"^(\s*>)+\s*", "").rlike(ATTRIBUTION))
     signs = lambda x: F.regexp_extract(x, r"^(\s*>)*", 0)
     lines = F.transform(kept, lambda x: F.struct(
         F.length(F.regexp_replace(signs(x), r"\s", "")).alias("level"), F.regexp_replace(x, r"^(\s*>)+ ?", "").alias("words")))

@@ -24,3 +24,14 @@ def test_long_chain(spark):
     rows = [(0, "message 0")] + [(i, f"message {i}\n> message {i - 1}") for i in range(1, 40)]
     got = link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
     assert {(r.conversation_id, r.message_id, r.depth) for r in got} == {(0, i, i) for i in range(40)}
+
+
+def originals(spark, rows):
+    return {r.message_id: r.reply_to for r in link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()}
+
+
+def test_quoted_introductions_do_not_count(spark):
+    # Invented mail for this test.
+    rows = [(1, "Lunch?"), (2, "Sure.\n\nOn Monday, Ann wrote:\n> Lunch?"),
+            (3, "Fine.\nOn Monday, Bob wrote:\n> Sure.\n>\n> On Monday, Ann wrote:\n> > Lunch?")]
+    assert originals(spark, rows) == {1: None, 2: 1, 3: 2}
