@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cormorant.operators.ordering import last_value_within
 from cormorant.session import StoredTable, shared_dir
 
 #: A line that introduces a quotation, such as "On Monday, Ann wrote:".
@@ -40,11 +41,33 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     return messages.withColumn("lines", lines).withColumns({"own_text": own, "passages": hashes}).drop("lines")
 
 
-def _originals(parsed: DataFrame, levels: int, name: str) -> DataFrame:
-    """The first message of each run of ``levels`` passages, own text first."""
-    return (parsed.where(F.size("passages") >= levels)
-            .groupBy(F.slice("passages", 1, levels).alias(f"{name}_key")).agg(F.min("message_id").alias(name))
-            .checkpoint())
+def _chains(levels: str) -> str:
+    """SQL for a key of the first level, of the first two, and so on."""
+    return f"transform(sequence(1, size({levels})), n -> xxhash64(slice({levels}, 1, n)))"
+
+
+def _originals(parsed: DataFrame) -> DataFrame:
+    """The original of each message that has one: message_id, reply_to.
+
+    Per key, the latest earlier message is a candidate.  The one that shares the
+    most with the reply's quotations, level by level, is the original.  An empty
+    text after the last level tells a whole conversation from the end of a longer one.
+    """
+    levels = parsed.where("message_id IS NOT NULL").withColumn("levels", F.expr("concat(passages, array(''))"))
+    own = levels.where("own_text <> ''").select("message_id", "levels")
+    quoted = levels.where("size(passages) > 1").select("message_id", F.expr("slice(levels, 2, size(levels))").alias("levels"))
+    asked = quoted.select("message_id", F.explode(F.expr(_chains("levels"))).alias("key")).distinct()
+    known = own.select("message_id", F.explode(F.expr(_chains("levels"))).alias("key"))
+    both = asked.withColumn("original", F.lit(None).cast("bigint")).unionByName(
+        known.withColumn("original", F.col("message_id"))).withColumn("known", F.col("original").isNotNull())
+    found = last_value_within(both, "key", [F.col("message_id"), F.col("known")], "original", "reply_to")
+    pairs = found.where("NOT known AND reply_to IS NOT NULL").select("message_id", "reply_to").distinct()
+    marks = lambda t, name: t.select(F.col("message_id").alias(name), F.expr(
+        "transform(levels, (x, i) -> struct(i AS level, x AS text))").alias(f"{name}_marks"))
+    scored = pairs.join(marks(quoted, "message_id"), "message_id").join(marks(own, "reply_to"), "reply_to").withColumn(
+        "shared", F.size(F.array_intersect("message_id_marks", "reply_to_marks")))
+    best = F.max(F.struct("shared", "reply_to"))["reply_to"]
+    return scored.groupBy("message_id").agg(best.alias("reply_to"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -55,9 +78,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conversation_id (the message that started it), depth (replies since then),
     message_id, reply_to, text.
 
-    A reply's original is the earliest message whose own text it quotes at the
-    first level; if several have that text, one that itself quotes what the reply
-    has at the second level comes first.  A message that quotes nothing known
+    A reply's original is an earlier message whose own text it quotes at the first
+    level; if several have that text, the one whose quotations agree most with the
+    reply's deeper levels, and of those the latest.  A message that quotes nothing known
     starts a conversation.  Messages without any own text (null and empty ones
     too) are never taken for an original.  Rows with a null id stand alone, and
     repeated rows stay.  An empty table gives an empty result.
@@ -65,14 +88,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     shared_dir(messages.sparkSession)
     parsed = parse_quotes(messages.select(F.col("message_id").cast("bigint").alias("message_id"), "text"))
     parsed = StoredTable(parsed.drop("text"), "quotations").rows
-    with_text = parsed.where("own_text <> '' AND message_id IS NOT NULL")
-    quoted = parsed.where(F.size("passages") > 1).select(
-        "message_id", F.slice("passages", 2, 2).alias("near_key"), F.slice("passages", 2, 1).alias("far_key"))
-    links = (quoted.join(_originals(with_text, 2, "near"), "near_key", "left")
-             .join(_originals(with_text, 1, "far"), "far_key", "left"))
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("near", "far")]
-    links = links.select("message_id", F.coalesce(*earlier).alias("reply_to")).where("reply_to IS NOT NULL").distinct()
-    links = links.groupBy("message_id").agg(F.min("reply_to").alias("reply_to"))
+    links = _originals(parsed)
     up = StoredTable(links.select("message_id", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth"),
                                   F.lit(True).alias("moved")), "reply-links")
     while True:  # each round doubles the distance to the message that ``top`` points at, until that is the first one

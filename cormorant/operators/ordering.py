@@ -140,3 +140,25 @@ def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     """``row_number`` inside each ``by`` group (from 1), skew-safe like :func:`running_sums_within`."""
     out = running_sums_within(df, by, order, {name: F.lit(1)}, True, buckets)
     return out.withColumn(name, F.col(name).cast("bigint"))
+
+
+def last_value_within(df: DataFrame, by: str, order: Sequence[Column], value: str, name: str,
+                      buckets: int | None = None) -> DataFrame:
+    """The last non-null ``value`` among the earlier rows of the same ``by`` group, skew-safe.
+
+    The window runs over ranges of the global order (by, order), so a group that
+    holds a large share of the rows is spread over many of them, and each range
+    takes over the last value of those before it.
+    """
+    order = [F.col(by), *order]
+    seen = F.when(F.col(value).isNotNull(), F.struct(F.col(by).alias("by"), F.col(value).alias("value")))
+    ranged = _range_buckets(df.withColumn("__seen", seen), order, buckets)
+    ends = ranged.groupBy("__bucket").agg(
+        F.max(F.when(F.col("__seen").isNotNull(), F.struct(*order, F.col("__seen"))))["__seen"].alias("__end"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("__bucket", F.last("__end", ignorenulls=True).over(before).alias("__carried"))
+    within = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.last("__seen", ignorenulls=True).over(within))
+    last = F.coalesce("__local", "__carried")
+    return (local.join(F.broadcast(ends), "__bucket").withColumn(name, F.when(last["by"] == F.col(by), last["value"]))
+            .drop("__bucket", "__seen", "__local", "__carried"))

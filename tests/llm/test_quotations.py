@@ -35,3 +35,11 @@ def test_quoted_introductions_do_not_count(spark):
     rows = [(1, "Lunch?"), (2, "Sure.\n\nOn Monday, Ann wrote:\n> Lunch?"),
             (3, "Fine.\nOn Monday, Bob wrote:\n> Sure.\n>\n> On Monday, Ann wrote:\n> > Lunch?")]
     assert originals(spark, rows) == {1: None, 2: 1, 3: 2}
+
+
+def test_equal_texts_are_told_apart(spark):
+    # Invented mail for this test: threads that open alike.
+    rows = [(1, "Hello"), (2, "Hi Ann\n> Hello"), (3, "Hello"), (4, "Hi Bob\n> Hello"), (5, "Thanks\n> Hi Ann\n>> Hello"),
+            (6, "Hello"), (7, "Yes\n> A question"), (8, "Yes\n> Hello"), (9, "A question"), (10, "Yes\n> A question"),
+            (11, "Good\n> Yes\n>> Hello"), (12, "Good\n> Yes\n>> A question")]
+    assert originals(spark, rows) == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: None, 7: None, 8: 6, 9: None, 10: 9, 11: 8, 12: 10}
