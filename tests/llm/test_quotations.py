@@ -43,3 +43,12 @@ def test_equal_texts_are_told_apart(spark):
             (6, "Hello"), (7, "Yes\n> A question"), (8, "Yes\n> Hello"), (9, "A question"), (10, "Yes\n> A question"),
             (11, "Good\n> Yes\n>> Hello"), (12, "Good\n> Yes\n>> A question")]
     assert originals(spark, rows) == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: None, 7: None, 8: 6, 9: None, 10: 9, 11: 8, 12: 10}
+
+
+def test_cut_and_interleaved_quotations(spark):
+    # Invented mail for this test.
+    rows = [(1, "First point\nin two lines.\n\nSecond point.\n\nRegards"), (2, "Another mail.\n\nRegards"),
+            (3, "Only this\n> Second point."), (4, "> First point in\n> two lines.\nNo.\n\n> Regards\nSee you"),
+            (5, "Deep\n> This mail is missing\n>> Another mail.\n>>\n>> Regards"),
+            (7, "Lost mail\n> This mail is missing too\n>\n> So much for it\n>\n> Regards\n>> First point in two lines."), (6, "Sure\n> No.\n>\n> See you")]
+    assert originals(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4, 7: 1}
