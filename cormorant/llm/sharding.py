@@ -7,6 +7,7 @@ shard that still has room for it.
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,24 @@ def pack_into(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
+def _pack_sections(items: DataFrame, capacity: int) -> DataFrame:
+    """The shard of each item (section, item, bytes), each section packed in a task of its own."""
+
+    def pack(part):
+        part = part.sort_values("item")
+        return part[["section", "item"]].assign(shard=best_fit_decreasing(part["bytes"].tolist(), capacity))
+
+    packed = items.groupBy("section").applyInPandas(pack, "section bigint, item string, shard int").checkpoint()
+    used = packed.groupBy("section").agg((F.max("shard") + 1).alias("n")).orderBy("section").collect()
+    first = items.sparkSession.createDataFrame(
+        [(r.section, n) for r, n in zip(used, accumulate((r.n for r in used), initial=0))], "section bigint, first int")
+    return packed.join(F.broadcast(first), "section").select("item", (F.col("shard") + F.col("first")).alias("shard"))
+
+
+#: With a fixed capacity, parcels per shard, and the shards that are packed in one task.
+_PER_SHARD, _SECTION = 64, 256
+
+
 def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int | None = None,
                     parcels: int = 4096) -> DataFrame:
     """Assign every document to a shard; equal texts share one.
@@ -96,7 +115,10 @@ def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int |
 
     Only groups above a ``parcels``-th of all bytes are packed one by one.  The
     rest are first gathered by hash into ``parcels`` parcels, so the packing
-    handles at most twice that many items however large the table is.
+    handles at most twice that many items however large the table is.  With a
+    ``capacity`` there are at least 64 parcels per shard, so that each stays a
+    small part of one, and tables of more than 256 shards are dealt by hash into
+    sections of about that size, which are packed in parallel.
     """
     if (shards is None) == (capacity is None):
         raise ValueError("give shards or capacity")
@@ -107,24 +129,32 @@ def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int |
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     groups = rows.groupBy("copy_key").agg(F.sum("size").alias("bytes"))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    unit = total if capacity is None else min(total, capacity)
-    parcel = F.concat(F.lit("parcel "), F.pmod(F.xxhash64("copy_key"), F.lit(parcels)))
-    large = F.col("bytes") * parcels > unit
-    items = (groups.groupBy(F.when(large, F.col("copy_key")).otherwise(parcel).alias("item"))
-             .agg(F.sum("bytes").alias("bytes")).orderBy("item").collect())
-    sizes = [r.bytes for r in items]
-    placed = pack_into(sizes, shards) if capacity is None else best_fit_decreasing(sizes, capacity)
+    needed = 1 if capacity is None else max(1, -(-total // capacity))
+    sections = -(-needed // _SECTION)
+    if capacity is not None:
+        parcels = max(parcels, _PER_SHARD * -(-needed // sections))
+    section = F.pmod(F.xxhash64("copy_key", F.lit("section")), F.lit(sections))
+    parcel = F.concat(F.lit("parcel "), section, F.lit(" "), F.pmod(F.xxhash64("copy_key"), F.lit(parcels)))
+    large = F.col("bytes") * parcels * sections > total
+    items = (groups.groupBy(section.alias("section"), F.when(large, F.col("copy_key")).otherwise(parcel).alias("item"))
+             .agg(F.sum("bytes").alias("bytes")))
     spark = docs.sparkSession
-    plan = spark.createDataFrame([(r.item, s) for r, s in zip(items, placed)], "item string, shard int")
+    if sections == 1:
+        items = items.orderBy("item").collect()
+        sizes = [r.bytes for r in items]
+        placed = pack_into(sizes, shards) if capacity is None else best_fit_decreasing(sizes, capacity)
+        plan = F.broadcast(spark.createDataFrame([(r.item, s) for r, s in zip(items, placed)], "item string, shard int"))
+    else:
+        plan = _pack_sections(items, capacity)
     alone = plan.where("item NOT LIKE 'parcel %'").select(F.col("item").alias("copy_key"), F.lit(True).alias("alone"))
-    placed_rows = (rows.join(F.broadcast(alone), "copy_key", "left")
+    placed_rows = (rows.join(alone, "copy_key", "left")
                    .withColumn("item", F.when(F.col("alone"), F.col("copy_key")).otherwise(parcel))
-                   .join(F.broadcast(plan), "item")
+                   .join(plan, "item")
                    .select("doc_id", "size", "text_crc32", "shard", "row"))
     numbered = global_row_number(placed_rows, [F.col("shard"), F.col("row")], "place", start=0)
-    counts = placed_rows.groupBy("shard").count().collect()
-    before = {r.shard: sum(x["count"] for x in counts if x.shard < r.shard) for r in counts}
-    offsets = spark.createDataFrame(list(before.items()), "shard int, before bigint")
+    counts = placed_rows.groupBy("shard").count().orderBy("shard").collect()
+    before = accumulate((r["count"] for r in counts), initial=0)
+    offsets = spark.createDataFrame([(r.shard, n) for r, n in zip(counts, before)], "shard int, before bigint")
     return numbered.join(F.broadcast(offsets), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("before")).alias("slot"))
 

@@ -53,6 +53,14 @@ def test_odd_rows(spark):
     assert shard_documents(docs.limit(0), shards=3).count() == 0
 
 
+def test_many_shards_of_small_groups(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat(id, repeat('x', 94 - length(id))) AS text")
+    for parcels in (4096, 64):  # 95 bytes a row, 70 rows a shard: 429 shards at least
+        sizes = [r.bytes for r in shard_documents(docs, capacity=6650, parcels=parcels).groupBy("shard").agg(
+            {"size": "sum"}).toDF("shard", "bytes").collect()]
+        assert sum(sizes) == 30_000 * 95 and max(sizes) <= 6650 and len(sizes) <= 1.03 * 429
+
+
 def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
