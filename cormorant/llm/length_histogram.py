@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cormorant.llm.tokens import default_vocabulary, load_encoding
+from cormorant.llm.tokens import default_vocabulary, load_encoder
 from cormorant.llm.words import slices
 from cormorant.operators.ordering import global_running_sums
 
@@ -18,7 +18,7 @@ def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     vocabulary = vocabulary or default_vocabulary()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary).encode_ordinary
+        encode = load_encoder(vocabulary)
         for batch in batches:
             for _, texts in slices(batch):
                 yield pa.RecordBatch.from_arrays([pa.array([len(encode(t or "")) for t in texts.to_pylist()],

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cormorant.llm.tokens import default_vocabulary, load_encoding
+from cormorant.llm.tokens import default_vocabulary, load_encoder
 from cormorant.llm.words import slices
 from cormorant.operators.ordering import global_row_number
 from cormorant.session import shared_dir
@@ -28,7 +28,7 @@ def encode_pieces(docs: DataFrame, size: int, vocabulary: str, with_ids: bool =
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary).encode_ordinary
+        encode = load_encoder(vocabulary)
         for batch in batches:
             for part, texts in slices(batch):
                 out = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Callable
 
 #: How the vocabulary's texts are cut before pairs merge: words, numbers and signs
 #: with the space before them, contractions, white space.
@@ -18,9 +19,18 @@ def default_vocabulary() -> str:
 
 @functools.lru_cache(maxsize=2)
 def load_encoding(path: str):
-    """The encoding of a rank file (lines of base64 token and rank), loaded once per Python process."""
+    """The encoding of a rank file (lines of base64 token and rank), loaded once per Python process.
+
+    The marker ``<|endoftext|>`` has the id after the last rank, 50256 in the 50k vocabulary.
+    """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={"<|endoftext|>": max(ranks.values()) + 1})
+
+
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Turns a text into ids; markers in it count as such."""
+    return functools.partial(load_encoding(path).encode, allowed_special="all")

@@ -13,12 +13,11 @@ from tests.llm.texts import SCHEMA, odd_documents
 def encoded(rows):
     """Ids by another library with the same vocabulary."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for _, t, *_ in rows], add_special_tokens=False)]
 
 
 def test_histogram_matches_brute_force(spark):
-    rows = odd_documents(5)
+    rows = [*odd_documents(5), (900, "one<|endoftext|> two", "en", "s", None)]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS length", "2 AS documents")
     lengths = sorted(map(len, encoded(rows)))
     histogram = length_histogram(docs).persist()
@@ -68,7 +67,7 @@ def check(rows, got, size):
 
 
 def test_packing_odd_rows(spark):
-    rows = odd_documents(6)
+    rows = [*odd_documents(6), (900, "one<|endoftext|> two", "en", "s", None)]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS length", "2 AS rank", "3 AS ids")
     assert check(rows, pack_documents(docs, 64).collect(), 64) > 0.9
     assert pack_documents(docs.limit(0), 64).count() == 0
