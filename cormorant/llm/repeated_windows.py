@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.llm.hash_exchange import LOW_BITS, chunked, found_in, messages_to, short_keys
-from cormorant.llm.words import Words, slices, split_words
+from cormorant.llm.words import Words, join_words, slices, split_words
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -133,23 +133,6 @@ def _answer_full(messages: pa.Table) -> pa.Table:
     return messages.set_column(2, "hashes", pa.array(back, pa.binary())).select(["chunk", "bucket", "hashes"])
 
 
-def _join_words(words: Words, keep: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each document's kept words with one space between them, and how many there are."""
-    starts, ends, documents = words.starts[keep], words.ends[keep], words.document_of()[keep]
-    count = np.bincount(documents, minlength=len(words.first) - 1)
-    length = ends - starts + 1
-    length[np.cumsum(count)[count > 0] - 1] -= 1
-    begin = np.cumsum(length) - length
-    source = np.repeat(starts - begin, length) + np.arange(length.sum())
-    data = np.append(words.data, np.uint8(32))[source]
-    inner = np.flatnonzero(length > ends - starts)
-    data[begin[inner] + length[inner] - 1] = 32
-    offsets = np.zeros(len(count) + 1, dtype=np.int64)
-    offsets[1:] = np.cumsum(np.bincount(documents, weights=length, minlength=len(count)))
-    text = pa.LargeStringArray.from_buffers(len(count), pa.py_buffer(offsets), pa.py_buffer(data))
-    return text.cast(pa.string()), count
-
-
 def _remove(texts: pa.Table, short: pa.Table | None, full: pa.Table, size: int, shorter: int | None,
             buckets: int) -> pa.Table:
     """The texts of a chunk without the words of windows that an earlier document has."""
@@ -162,7 +145,7 @@ def _remove(texts: pa.Table, short: pa.Table | None, full: pa.Table, size: int,
         covered = np.zeros(len(words.starts) + 1, dtype=np.int64)
         np.add.at(covered, at, 1)
         np.subtract.at(covered, at + size, 1)
-        text, kept = _join_words(words, np.cumsum(covered)[:-1] == 0)
+        text, kept = join_words(words, np.cumsum(covered)[:-1] == 0)
         n_words = np.diff(words.first)
         out.append(pa.table({"doc_id": pa.array(ids, mask=ids == _NO_ID), "n_words": pa.array(n_words),
                              "n_removed": pa.array(n_words - kept), "text": text}))
