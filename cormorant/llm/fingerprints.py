@@ -65,12 +65,16 @@ def winnow(text: Column, gram: int = 5, window: int = 4) -> Column:
     return F.when(text.rlike(r"\S"), listed).otherwise(F.array().cast("array<struct<hash: bigint, word: int>>"))
 
 
+def hashes(fingerprint: Column) -> Column:
+    """The different hashes of a fingerprint, without their places."""
+    return F.array_distinct(F.transform(fingerprint, lambda x: x["hash"]))
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Share of the hashes of two fingerprints that both have, from 0 to 1; two empty ones are alike."""
-    hashes = lambda fingerprint: F.array_distinct(F.transform(fingerprint, lambda x: x["hash"]))
+    """Share of the :func:`hashes` of two fingerprints that both have, from 0 to 1; two empty ones are alike."""
     share = lambda pair: F.size(F.array_intersect(pair["a"], pair["b"])) / F.size(F.array_union(pair["a"], pair["b"]))
     return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(
-        _named(F.struct(hashes(one).alias("a"), hashes(other).alias("b")), share))
+        _named(F.struct(one.alias("a"), other.alias("b")), share))
 
 
 def as_text(fingerprint: Column) -> Column:

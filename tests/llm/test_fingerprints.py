@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cormorant.llm.fingerprints import as_text, fingerprint_documents, likeness, winnow
+from cormorant.llm.fingerprints import as_text, fingerprint_documents, hashes, likeness, winnow
 from tests.llm.texts import SCHEMA, odd_documents
 
 
@@ -30,8 +30,9 @@ def test_common_passages_share_a_hash(spark):
         passage = [f"p{i}-{n}" for n in range(8)]
         around = lambda: [f"w{rng.randrange(10**9)}" for _ in range(rng.randrange(30))]
         rows.append((" ".join(around() + passage + around()), "\n".join(around() + passage + around()).upper()))
+    known = lambda text: hashes(winnow(text))
     rows = spark.createDataFrame(rows, "a string, b string").select(
-        likeness(winnow(F.col("a")), winnow(F.col("b"))).alias("near"), likeness(winnow(F.col("a")), winnow(F.reverse("a"))).alias("far"))
+        likeness(known(F.col("a")), known(F.col("b"))).alias("near"), likeness(known(F.col("a")), known(F.reverse("a"))).alias("far"))
     assert rows.where("near = 0 OR far > 0 OR near >= 1").count() == 0
 
 
@@ -43,5 +44,5 @@ def test_odd_rows(spark):
     assert got.where("size(fingerprint) = 0 AND text RLIKE '\\\\S' OR fingerprint IS NULL").count() == 0
     one = spark.createDataFrame([("今日は天気がいいので散歩に行きました", None, "x " * 400_000)], "a string, b string, c string")
     row = one.select(F.size(winnow(F.col("a"))), as_text(winnow(F.col("b"))), as_text(winnow(F.col("c"))),
-                     likeness(winnow(F.col("b")), winnow(F.lit(" "))), likeness(winnow(F.col("a")), winnow(F.col("b")))).first()
+                     likeness(hashes(winnow(F.col("b"))), hashes(winnow(F.lit(" ")))), likeness(hashes(winnow(F.col("a"))), hashes(winnow(F.col("b"))))).first()
     assert row[0] > 1 and row[1] == "" and row[2].count("@") == 399_993 and tuple(row[3:]) == (1.0, 0.0)
