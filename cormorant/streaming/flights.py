@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cormorant.functions import flight_event_ts
 from cormorant.session import job_dir
 from cormorant.sources import table_stream
-from cormorant.streaming.keyed_table import KeyedTable
+from cormorant.streaming.batches import path_exists, read_batches, run_stream, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -36,31 +36,23 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     Rows are keyed by content; repeats inside the batch collapse and rows
     already stored by an earlier batch are removed by an anti join on the
     key.  Repeats share their report time, so only the report dates of the
-    batch are read for that.  The batch is written to its own ``batch=<id>``
-    folder in overwrite mode, so a replay after a failure rewrites it instead
-    of appending twice.
+    batch are looked up for that, which lets Parquet skip the files of batches
+    from other dates.  A replay after a failure rewrites the batch's folder
+    instead of appending twice.
     """
     spark = batch.sparkSession
     keyed = (batch.withColumns({"event_ts": flight_event_ts(), "__key": row_key(FLIGHT_COLUMNS),
                                 "reported_date": F.to_date("reported_at")})
                   .dropDuplicates(["__key"]))
-    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if path_exists(spark, table_path):
         dates = batch.agg(F.to_date(F.min("reported_at")), F.to_date(F.max("reported_at"))).first()
         seen = stored_flights(spark, table_path).where(
             (F.col("batch") < batch_id) & F.col("reported_date").between(F.lit(dates[0]), F.lit(dates[1])))
         keyed = keyed.join(seen.select("__key"), "__key", "left_anti")
-    keyed.write.mode("overwrite").partitionBy("reported_date").parquet(f"{table_path}/batch={batch_id}")
+    write_batch(keyed, table_path, batch_id)
     return stored_flights(spark, table_path).where(F.col("batch") == batch_id)
 
 
-def _run(stream: DataFrame, write, checkpoint: str):
-    query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
 def flights_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest flight records as a stream into a table, dropping exact repeats, resumable after a stop.
@@ -70,10 +62,11 @@ def flights_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or job_dir(spark, "flights_ingest")
     stream = table_stream(spark, base_dir, "flights", FLIGHTS_SCHEMA, max_files_per_trigger)
-    _run(stream, lambda batch, n: ingest_batch(batch, n, f"{out_dir}/table"), f"{out_dir}/checkpoint")
+    run_stream(stream, lambda batch, n: ingest_batch(batch, n, f"{out_dir}/table"), f"{out_dir}/checkpoint")
     return stored_flights(spark, f"{out_dir}/table").select(*FLIGHT_COLUMNS, "event_ts")
 
 
+SUM_COLUMNS = "org string, hour_start timestamp_ntz, flights bigint, delays bigint, delay_sum bigint"
 HOUR_COLUMNS = "org string, hour_start timestamp_ntz, flights bigint, avg_delay double"
 
 
@@ -82,33 +75,30 @@ def _closes() -> F.Column:
     return F.col("hour_start") + F.expr("INTERVAL 25 HOURS")
 
 
-def _add_up(df: DataFrame) -> DataFrame:
-    """Merge rule of the hourly table: counts and sums of one hour add up."""
-    return df.groupBy("org", "hour_start").agg(*[F.sum(c).alias(c) for c in ("flights", "delays", "delay_sum")])
-
-
-def _hourly(sums: DataFrame) -> DataFrame:
+def _hourly(spark: SparkSession, path: str, up_to: int = 2**62) -> DataFrame:
+    """Flights and mean delay per origin and hour, added up over the batches stored under ``path``."""
+    batches = read_batches(spark, path, SUM_COLUMNS).where(F.col("batch").cast("bigint") <= up_to)
+    sums = batches.groupBy("org", "hour_start").agg(
+        *[F.sum(c).alias(c) for c in ("flights", "delays", "delay_sum")])
     mean = F.when(F.col("delays") > 0, F.col("delay_sum") / F.col("delays"))
     return sums.select("org", "hour_start", "flights", mean.alias("avg_delay"))
 
 
 def follow_hours(spark: SparkSession, base_dir: str, table: str, out_dir: str,
-                 max_files_per_trigger: int | None = None) -> KeyedTable:
+                 max_files_per_trigger: int | None = None) -> None:
     """Keep hourly flight counts and delays of the record stream ``table`` under ``out_dir``.
 
-    Each batch's new distinct records are added to one row per (origin, hour).
+    Each batch's new distinct records are counted in one row per (origin, hour) and batch.
     Records reported more than 24 hours after their hour's end are left out and
     logged.  Once any record is reported later than that, the hour can't change
     any more; it is then appended, once, to the table in ``<out_dir>/closed``.
-    A batch that is repeated after a failure overwrites or skips its own work.
+    A batch that is repeated after a failure overwrites its own work.
     """
-    sums = KeyedTable(spark, f"{out_dir}/sums", _add_up, ["org", "hour_start"], buckets=8)
-
     def add(batch: DataFrame, batch_id: int) -> None:
         fresh = ingest_batch(batch, batch_id, f"{out_dir}/records")
         fresh = fresh.withColumn("hour_start", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
         seen = fresh.agg(F.max("reported_at").alias("newest"), F.count_if(F.col("reported_at") > _closes()).alias("late"))
-        seen.write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}")
+        write_batch(seen, f"{out_dir}/progress", batch_id)
         progress = spark.read.parquet(f"{out_dir}/progress")
         before = progress.where(F.col("batch") < batch_id).agg(F.max("newest")).first()[0]
         newest = progress.where(F.col("batch") <= batch_id).agg(F.max("newest")).first()[0]
@@ -116,24 +106,22 @@ def follow_hours(spark: SparkSession, base_dir: str, table: str, out_dir: str,
                  progress.where(F.col("batch") == batch_id).first()["late"])
         counted = fresh.where(F.col("reported_at") <= _closes()).groupBy("org", "hour_start").agg(
             F.count(F.lit(1)).alias("flights"), F.count("delay").alias("delays"), F.sum("delay").alias("delay_sum"))
-        sums.upsert(counted, str(batch_id))
-        hours = sums.read()
-        if hours is not None and newest is not None:
-            closed = _hourly(hours.where(_closes() < F.lit(newest)))
+        write_batch(counted, f"{out_dir}/sums", batch_id)
+        if newest is not None:
+            closed = _hourly(spark, f"{out_dir}/sums", batch_id).where(_closes() < F.lit(newest))
             if before is not None:
                 closed = closed.where(_closes() >= F.lit(before))
-            closed.write.mode("overwrite").parquet(f"{out_dir}/closed/batch={batch_id}")
+            write_batch(closed, f"{out_dir}/closed", batch_id)
 
-    _run(table_stream(spark, base_dir, table, FLIGHTS_SCHEMA, max_files_per_trigger), add, f"{out_dir}/checkpoint")
-    return sums
+    run_stream(table_stream(spark, base_dir, table, FLIGHTS_SCHEMA, max_files_per_trigger), add, f"{out_dir}/checkpoint")
 
 
 def flights_hourly_delay_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming flights and mean delay per origin and event hour, dropping records reported too late."""
     out_dir = out_dir or job_dir(spark, "flights_hourly_delay")
-    hours = follow_hours(spark, base_dir, "flights", out_dir, max_files_per_trigger).read()
-    return spark.createDataFrame([], HOUR_COLUMNS) if hours is None else _hourly(hours)
+    follow_hours(spark, base_dir, "flights", out_dir, max_files_per_trigger)
+    return _hourly(spark, f"{out_dir}/sums")
 
 
 def flights_hourly_closed_hours(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -143,9 +131,8 @@ def flights_hourly_closed_hours(spark: SparkSession, base_dir: str, out_dir: str
     The feed's files must arrive in the order of ``reported_at``.
     """
     out_dir = out_dir or job_dir(spark, "flights_closed_hours")
-    if follow_hours(spark, base_dir, "flight_feed", out_dir, max_files_per_trigger).read() is None:
-        return spark.createDataFrame([], HOUR_COLUMNS)
-    return spark.read.schema(HOUR_COLUMNS).parquet(f"{out_dir}/closed").select("org", "hour_start", "flights", "avg_delay")
+    follow_hours(spark, base_dir, "flight_feed", out_dir, max_files_per_trigger)
+    return read_batches(spark, f"{out_dir}/closed", HOUR_COLUMNS).drop("batch")
 
 
 _EVENT_TS_SQL = ("make_timestamp(2024, mon, dom, CAST(floor(depart) AS INTEGER), "

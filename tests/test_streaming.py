@@ -1,13 +1,14 @@
-"""Streams and keyed tables: restarts, replays and batch order do not change results."""
+"""Streams and tables kept batch by batch: restarts, replays and batch order do not change results."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cormorant.plans.homes import CURRENT_SQL
 from cormorant.streaming import flights as SF
 from cormorant.streaming import upserts
-from cormorant.streaming.keyed_table import KeyedTable, latest_by, summed
+from tests.oracle import assert_matches
 
 
 def write_part(df, folder, name, i):
@@ -31,34 +32,26 @@ def test_ingest_resumes_without_loss_or_doubling(spark, small_dir, out_dir):
     assert out.drop("event_ts").distinct().count() == want
 
 
-def test_keyed_table_batches_in_any_order_and_replays(spark, out_dir):
-    rows = [(1, 1, 5), (1, 1, None), (2, 3, 4), (2, 3, 1), (3, 3, None)]
-    df = spark.createDataFrame(rows, "user_id bigint, song_id bigint, num_plays int")
-    b1, b2 = df.limit(2), df.subtract(df.limit(2))
-    results = []
-    for order, path in ((((b1, "a"), (b2, "b")), "x"), (((b2, "b"), (b1, "a")), "y")):
-        table = upserts.play_table(spark, os.path.join(out_dir, path))
-        for batch, bid in order:
-            assert table.upsert(upserts.batch_totals(batch), bid)
-        v = table.version()
-        assert not table.upsert(upserts.batch_totals(order[0][0]), order[0][1])
-        assert table.version() == v
-        results.append(sorted(map(tuple, table.read().collect()), key=str))
-    assert results[0] == results[1]
-    assert dict(((u, s), t) for u, s, t in results[0]) == {(1, 1): 5, (2, 3): 5, (3, 3): None}
-
-
-def test_latest_version_never_replaced_by_older(spark, out_dir):
-    t = KeyedTable(spark, os.path.join(out_dir, "r"), latest_by(["k"], "ts"), ["k"], buckets=4)
-    new = spark.createDataFrame([(1, 10, "new")], "k int, ts int, v string")
-    old = spark.createDataFrame([(1, 5, "old"), (2, 1, None)], "k int, ts int, v string")
-    t.upsert(new, "n")
-    t.upsert(old, "o")
-    assert sorted(map(tuple, t.read().collect()), key=str) == [(1, 10, "new"), (2, 1, None)]
-    s = KeyedTable(spark, os.path.join(out_dir, "s"), summed(["k"], "v"), ["k"])
-    s.upsert(spark.createDataFrame([(1, 2)], "k int, v bigint"), "x")
-    s.upsert(spark.createDataFrame([(1, 2)], "k int, v bigint"), "x")
-    assert s.read().first()["v"] == 2
+def test_play_totals_in_any_batches_and_restarts(spark, out_dir):
+    rows = [(1, 1, 5), (1, 1, None), (2, 3, 4), (2, 3, 1), (3, 3, None), (1, 1, 5)]
+    plays = [spark.createDataFrame(part, upserts.PLAYS_SCHEMA) for part in (rows[:2], rows[2:4], rows[4:])]
+    for name, order in (("x", (0, 1, 2)), ("y", (2, 0, 1))):
+        src, target = os.path.join(out_dir, name), os.path.join(out_dir, name + "-out")
+        for i in order:
+            write_part(plays[i], src, "song_plays", i)
+            upserts.song_plays_totals_upsert(spark, src, target)
+        got = upserts.song_plays_totals_upsert(spark, src, target).collect()
+        assert {(r.user_id, r.song_id): r.total_plays for r in got} == {(1, 1): 10, (2, 3): 5, (3, 3): None}
+
+
+def test_latest_rating_never_replaced_by_older(spark, out_dir):
+    ratings = spark.createDataFrame([(1, 1, 5.0, 10), (1, 1, 2.0, 5), (2, 1, None, 7), (2, 1, 3.0, 1)],
+                                    "user_id int, movie_id int, rating double, day int").selectExpr(
+        "user_id", "movie_id", "rating", "timestamp_ntz'2019-01-01' + make_dt_interval(day) AS rated_at")
+    for i, part in enumerate(("day(rated_at) > 6", "day(rated_at) <= 6")):
+        write_part(ratings.where(part), out_dir, "movie_ratings", i)
+        got = upserts.movie_ratings_latest_stream(spark, out_dir, os.path.join(out_dir, "table"))
+    assert sorted((r.user_id, r.rating) for r in got.collect()) == [(1, 5.0), (2, None)]
 
 
 @pytest.mark.parametrize("batches", [1, 4])
@@ -91,14 +84,16 @@ def test_closed_hours_are_written_once(spark, small_dir, out_dir):
     assert sorted(got.collect(), key=str) == sorted(whole.collect(), key=str) and set(first) < set(got.collect())
 
 
-def test_listing_upsert_keeps_latest_version(spark, small_dir, out_dir):
+def test_listings_in_any_batches(spark, small_dir, out_dir):
     homes = spark.read.parquet(os.path.join(small_dir, "homes.parquet"))
-    t = upserts.listing_table(spark, os.path.join(out_dir, "l"))
-    older, newer = homes.randomSplit([0.5, 0.5], 3)
-    t.upsert(newer, "2")
-    t.upsert(older, "1")
-    t.upsert(older, "1")
-    got = t.read()
-    assert got.count() == homes.select("listing_id").distinct().count()
-    latest = homes.groupBy("listing_id").agg(F.max("modified_at").alias("m"))
-    assert got.join(latest, "listing_id").where(F.col("m") != F.col("modified_at")).count() == 0
+    schema = ", ".join(f"{name} {kind}" for name, kind in homes.dtypes)
+    older, middle, newer = homes.randomSplit([0.3, 0.4, 0.3], 3)
+    batches = {"3": newer, "1": older, "2": middle.unionByName(older.limit(9))}
+    for again in range(2):
+        for batch_id, rows in batches.items():
+            upserts.add_listings(rows, f"{out_dir}/current", batch_id)
+            upserts.add_versions(rows, f"{out_dir}/history", batch_id)
+    assert_matches(upserts.current_listings(spark, f"{out_dir}/current", schema), CURRENT_SQL, small_dir)
+    history = upserts.listing_history(spark, f"{out_dir}/history")
+    assert_matches(history, upserts.LISTING_HISTORY_SQL, small_dir)
+    assert history.where("valid_to IS NULL").count() == homes.select("listing_id").distinct().count()
