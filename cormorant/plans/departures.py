@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import trim_upper, us_date
-from cormorant.operators import joins, ordering, profile
+from cormorant.operators import joins, ordering, profile, splits
 from cormorant.session import job_dir
 from cormorant.sources import load_table, sql_over_tables, write_json, write_parquet
 
@@ -125,3 +125,31 @@ DISTINCT_ROWS_SQL = """
 SELECT carrier_code, dep_date, flight_number, destination_airport, actual_elapsed_minutes, count(*) AS copies
 FROM departures GROUP BY ALL
 """
+
+
+def airport_arrivals_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arrivals and mean flight time per airport, from flight records and the carrier's export together.
+
+    Both sources are stacked in one table under ``out_dir``, which replaces that of an
+    earlier run; the report reads from it.
+    """
+    out_dir = out_dir or job_dir(spark, "arrivals")
+    records = load_table(spark, base_dir, "flights").select(
+        trim_upper("dest").alias("airport"), F.col("duration").alias("minutes"), F.lit(False).alias("exported"))
+    export = kept_departures(departures(spark, base_dir)).select(
+        trim_upper("destination_airport"), "elapsed_minutes", F.lit(True))
+    write_parquet(splits.union_all(records, export), out_dir)
+    per_airport = spark.read.parquet(out_dir).groupBy("airport").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if("exported").alias("from_export"), F.avg("minutes").alias("avg_minutes"))
+    names = load_table(spark, base_dir, "airports").select(F.col("faa").alias("airport"), "name")
+    return per_airport.join(names, "airport", "left").select("airport", "name", "arrivals", "from_export", "avg_minutes")
+
+
+ARRIVALS_SQL = f"""
+WITH both_sources AS (
+  SELECT upper(trim(dest)) AS airport, duration AS minutes, 0 AS exported FROM flights
+  UNION ALL SELECT upper(airport), elapsed_minutes, 1 FROM ({LOAD_CLEAN_SQL}))
+SELECT b.airport, any_value(a.name) AS name, count(*) AS arrivals, CAST(sum(exported) AS BIGINT) AS from_export,
+  avg(minutes) AS avg_minutes
+FROM both_sources b LEFT JOIN airports a ON a.faa = b.airport GROUP BY b.airport
+"""

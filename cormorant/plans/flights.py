@@ -6,6 +6,8 @@ exact repeats possible, records arriving out of event order).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -18,8 +20,12 @@ from cormorant.functions import flight_event_ts
 from cormorant.operators import clean, encode, evaluate, joins, models, ordering, profile, splits, tuning
 from cormorant.operators.evaluate import ExactAUCEvaluator, class1_score
 from cormorant.session import job_dir, small_result
-from cormorant.sources import load_table
+from cormorant.sources import load_csv, load_table
+
+log = logging.getLogger(__name__)
 
+FLIGHTS_SCHEMA = ("mon int, dom int, dow int, carrier string, flight int, tailnum string, org string, dest string, "
+                  "mile int, depart double, duration int, delay int, reported_at timestamp_ntz")
 FLIGHT_COLUMNS = ["mon", "dom", "dow", "carrier", "flight", "tailnum", "org", "dest", "mile", "depart",
                   "duration", "delay", "reported_at"]
 SPLIT_SEED = 42
@@ -29,6 +35,14 @@ def flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "flights")
 
 
+def load_flight_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load headed CSV files of flight records, in which NA stands for null.
+
+    Returns the typed records.  Damaged ones are kept under ``<out_dir>/damaged=true``.
+    """
+    return load_csv(spark, csv_dir, FLIGHTS_SCHEMA, out_dir or job_dir(spark, "flight_records"), null_value="NA")
+
+
 # ---------------------------------------------------------------- features
 
 def delay_features(fl: DataFrame) -> DataFrame:
@@ -477,8 +491,12 @@ def flights_duration_staged_model(spark: SparkSession, base_dir: str) -> DataFra
     return fitted.transform(test).select("org", "dow", "km", "duration", "prediction")
 
 
-def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int | None = None) -> DataFrame:
-    """Tuned logistic regression for late departures from month, air time, carrier, destination and plane age."""
+def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3, parallelism: int | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Tuned logistic regression for late departures from month, air time, carrier, destination and plane age.
+
+    The best model, with its feature stages, is saved under ``<out_dir>/model`` for scoring.
+    """
     fl = flights(spark, base_dir)
     planes = load_table(spark, base_dir, "planes").select("tailnum", "year")
     df = (fl.join(joins.bounded_broadcast(planes, 1_000_000), "tailnum", "inner")
@@ -495,13 +513,66 @@ def flights_late_logistic_tuned(spark: SparkSession, base_dir: str, k: int = 3,
               encode.DummyEncoder(inputCol="carrier_idx", outputCol="carrier_dummies"),
               encode.DummyEncoder(inputCol="dest_idx", outputCol="dest_dummies"),
               encode.assemble_features(["mon", "duration", "carrier_dummies", "dest_dummies", "plane_age"]), lr]
-    table, _ = tuning.grid_search(
+    table, tuned = tuning.grid_search(
         spark, train, test, Pipeline(stages=stages), ExactAUCEvaluator(),
         {"reg_param": (lr.regParam, [i / 100 for i in range(10)]), "l1_ratio": (lr.elasticNetParam, [0.0, 1.0])},
         {"reg_param": "double", "l1_ratio": "double"}, "mean_auc", "test_auc", k=k, parallelism=parallelism)
+    tuned.bestModel.write().overwrite().save(f"{out_dir or job_dir(spark, 'late_flights')}/model")
     return small_result(table, (train, test))
 
 
+def ground_time_model(flights_by_cell: DataFrame) -> tuple[DataFrame, DataFrame, float, float]:
+    """Least squares of duration on distance, with an effect of the origin and one of the departure bucket.
+
+    ``flights_by_cell`` has mean ``duration`` and number of ``flights`` per org, depart_bucket and km.
+    Returns the effects of all origins and of all buckets, minutes per km, and the intercept.
+    """
+    columns = ["org", "depart_bucket"]
+    stages = [encode.index_strings(columns, ["org_idx", "bucket_idx"], "error"),
+              encode.one_hot(["org_idx", "bucket_idx"], ["org_vec", "bucket_vec"]),
+              encode.assemble_features(["km", "org_vec", "bucket_vec"]),
+              LinearRegression(labelCol="duration", weightCol="flights", solver="normal")]
+    fitted = Pipeline(stages=stages).fit(flights_by_cell)
+    per_km, *effects = fitted.stages[-1].coefficients.toArray().tolist()
+    tables = []
+    for name, levels in zip(columns, fitted.stages[0].labelsArray):
+        own, effects = [*effects[:len(levels) - 1], 0.0], effects[len(levels) - 1:]
+        tables.append(flights_by_cell.sparkSession.createDataFrame(
+            list(zip(levels, own)), f"{name} string, {name}_effect double"))
+    return tables[0], tables[1].withColumn("depart_bucket", F.col("depart_bucket").cast("int")), per_km, fitted.stages[-1].intercept
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Flights of one origin, bucket and distance count as one row with their number as weight; the fit is the same."""
+    return rows.groupBy("org", "depart_bucket", "km").agg(
+        F.avg("duration").alias("duration"), F.count(F.lit(1)).cast("double").alias("flights"))
+
+
+def _modelled(rows: DataFrame, model: tuple[DataFrame, DataFrame, float, float]) -> DataFrame:
+    orgs, buckets, per_km, intercept = model
+    ground = F.lit(intercept) + F.col("org_effect") + F.col("depart_bucket_effect")
+    return rows.join(orgs, "org").join(buckets, "depart_bucket").withColumns(
+        {"ground_minutes": ground, "minutes_per_km": F.lit(per_km)})
+
+
+def flights_ground_time_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes on the ground per origin and three-hour departure bucket: the modelled duration at no distance.
+
+    The log has the error of the same model on a fifth of the flights, fitted on the others.
+    """
+    feats = delay_features(flights(spark, base_dir)).where("depart BETWEEN 0 AND 24")
+    bucket = F.least(F.floor(F.col("depart") / 3), F.lit(7)).cast("int")
+    tagged = splits.assign_split(feats.withColumn("depart_bucket", bucket), {"train": 0.8, "test": 0.2}, SPLIT_SEED)
+    rows = tagged.select("org", "depart_bucket", "km", "duration", "split").persist(StorageLevel.MEMORY_AND_DISK)
+    test = _modelled(rows.where("split = 'test'"), ground_time_model(_cells(rows.where("split = 'train'"))))
+    error = F.col("ground_minutes") + F.col("minutes_per_km") * F.col("km") - F.col("duration")
+    log.info("ground time: error of %s minutes on held-out flights", test.select(F.sqrt(F.avg(error * error))).first()[0])
+    counts = rows.groupBy("org", "depart_bucket").agg(F.count(F.lit(1)).alias("flights"))
+    out = _modelled(counts, ground_time_model(_cells(rows))).select(
+        "org", "depart_bucket", "flights", "ground_minutes", "minutes_per_km")
+    return small_result(out, (rows,))
+
+
 def flights_plane_age_delay_report(spark: SparkSession, base_dir: str, band_years: int = 5) -> DataFrame:
     """Delays by plane age band: flights, planes, mean delay and late share per 5-year band.
 

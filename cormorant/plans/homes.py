@@ -17,7 +17,7 @@ from cormorant.functions import iso_date, trim_upper
 from cormorant.operators import (clean, encode, evaluate, joins, ordering, profile, reshape, sequences, splits,
                                  transforms)
 from cormorant.session import job_dir, small_result
-from cormorant.sources import load_table
+from cormorant.sources import load_table, write_parquet
 
 NUMERIC_COLUMNS = ["days_on_market", "pdom", "year_built", "bedrooms", "baths_total", "sqft_total", "list_price",
                    "sales_close_price", "assoc_fee"]
@@ -67,13 +67,14 @@ def homes_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.missing_profile(homes(spark, base_dir))
 
 
-def homes_sparse_columns(spark: SparkSession, base_dir: str, threshold: float = 0.6) -> DataFrame:
+def homes_sparse_columns(spark: SparkSession, base_dir: str, threshold: float = 0.6,
+                         out_dir: str | None = None) -> DataFrame:
     """Null share per column with a flag for columns dropped at ``threshold``.
 
-    :func:`cormorant.operators.clean.drop_sparse_columns` also returns
-    the listing table without those columns.
+    The listing table without those columns is written to ``out_dir``, replacing an earlier one.
     """
-    prof, _ = clean.drop_sparse_columns(homes(spark, base_dir), threshold)
+    prof, kept = clean.drop_sparse_columns(homes(spark, base_dir), threshold)
+    write_parquet(kept, out_dir or job_dir(spark, "homes_dense_columns"))
     return prof
 
 

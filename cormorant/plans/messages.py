@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cormorant.operators import evaluate, splits, text, tuning
 from cormorant.operators.evaluate import ExactAUCEvaluator
 from cormorant.session import small_result
+from cormorant.sources import read_csv_typed
 
 MESSAGE_SCHEMA = "sms_id bigint, text string, label int"
 SPLIT_SEED = 42
@@ -22,6 +23,11 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base_dir.rstrip('/')}/messages.parquet")
 
 
+def load_message_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load labelled messages from semicolon-separated files without a header, with every text as it was sent."""
+    return read_csv_typed(spark, path, MESSAGE_SCHEMA, sep=";")
+
+
 def messages_clean_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message text with punctuation and digits replaced by spaces and space runs collapsed."""
     return messages(spark, base_dir).select("sms_id", text.clean_text_expr(F.col("text")).alias("clean_text"))
@@ -78,14 +84,12 @@ SELECT text, count(*) AS copies, min(sms_id) AS min_sms_id, count(*) FILTER (WHE
 def spam_text_stages(buckets: int = 1024, binary: bool = False, reg: float = 0.2):
     """Clean, tokenize, remove stop words, hash, weight by IDF and classify; every stage fits on training rows.
 
-    The penalty applies to the IDF weights as they are (no standardization):
-    they already share one scale, and standardizing sparse term columns
-    would let rare terms dominate the penalty.
+    The penalty applies to features scaled to unit standard deviation.
     """
     clean = SQLTransformer(statement="SELECT *, regexp_replace(regexp_replace(text, '[_():;,.!?\\\\-0-9]', ' '), "
                                      "' {2,}', ' ') AS clean_text FROM __THIS__")
     hashing = text.hashing_stage("terms", "tf", buckets, binary)
-    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=reg, standardization=False)
+    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=reg)
     stages = [clean, Tokenizer(inputCol="clean_text", outputCol="words"), text.stop_word_remover("words", "terms"),
               hashing, text.idf_stage("tf", "tfidf"), lr]
     return stages, hashing, lr
@@ -100,11 +104,15 @@ def spam_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
             tagged.where("split = 'test'").select(*cols).persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def fit_spam_model(train: DataFrame):
+    """The spam model together with its text stages, so that it scores messages as they arrive."""
+    return Pipeline(stages=spam_text_stages()[0]).fit(train)
+
+
 def spam_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spam classifier on cleaned, tokenized, hashed and IDF-weighted text: its test confusion matrix."""
     train, test = spam_frames(spark, base_dir)
-    stages, _, _ = spam_text_stages()
-    model = Pipeline(stages=stages).fit(train)
+    model = fit_spam_model(train)
     return small_result(evaluate.confusion_matrix(model.transform(test), "label", "prediction", "rows"), (train, test))
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.operators import evaluate, ordering, profile, recommend, sequences, splits, tuning
-from cormorant.session import small_result
-from cormorant.sources import load_table
+from cormorant.session import job_dir, small_result
+from cormorant.sources import load_table, load_text_records
+
+log = logging.getLogger(__name__)
 
 SPLIT_SEED = 42
 
@@ -166,6 +170,86 @@ def movie_ratings_als_tuning(spark: SparkSession, base_dir: str, ranks=(10, 50,
     return small_result(table, (train, test))
 
 
+def movie_ratings_als_halving(spark: SparkSession, base_dir: str, ranks=(4, 8, 16), regs=(0.03, 0.1, 0.3)) -> DataFrame:
+    """Choose rank and regularization of explicit ALS by successive halving, one row per fit.
+
+    Every setting gets two iterations, the best third six, and the best of those eighteen; ``rmse`` is the error on a
+    fifth of the training ratings.  The setting found is fitted on all of them, and ``test_rmse`` is its error on the test ratings.
+    """
+    train, test = als_frames(spark, base_dir)
+    tagged = splits.assign_split(train, {"fit": 0.8, "check": 0.2}, SPLIT_SEED + 1, key=["user_id", "movie_id"])
+    fit, check = tagged.where("split = 'fit'").persist(), tagged.where("split = 'check'").persist()
+    est = recommend.als("user_id", "movie_id", "rating")
+    ev = RegressionEvaluator(labelCol="rating", metricName="rmse")
+    grid = tuning.param_grid({est.rank: ranks, est.regParam: regs})
+    fits = tuning.successive_halving(fit, check, est, ev, grid, est.maxIter)
+    best, iterations = fits[-1][1:3]
+    test_rmse = float(ev.evaluate(est.fit(train, {**grid[best], est.maxIter: iterations}).transform(test)))
+    for frame in (fit, check, train, test):
+        frame.unpersist()
+    return spark.createDataFrame(
+        [(turn, grid[i][est.rank], grid[i][est.regParam], spent, rmse, test_rmse if (i, spent) == (best, iterations) else None)
+         for turn, i, spent, rmse in fits],
+        "round int, rank int, reg double, iterations int, rmse double, test_rmse double")
+
+
+def load_rating_lines(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load lines of user, movie and rating; those that lack one are kept under ``<out_dir>/incomplete=true``."""
+    fields = [("user_id", "int"), ("movie_id", "int"), ("rating", "double")]
+    return load_text_records(spark, path, ",", fields, out_dir or job_dir(spark, "rating_lines"))
+
+
+def rating_predictions(ratings: DataFrame, rank: int = 10, iters: int = 10, reg: float = 0.01) -> DataFrame:
+    """Factorize four fifths of the ratings, and set each of the others beside its prediction.
+
+    ``ratings`` has one row per user and movie.  Ratings of users or movies that training never saw are left out.
+    The log has the mean squared error.
+    """
+    tagged = splits.assign_split(ratings, {"train": 0.8, "test": 0.2}, SPLIT_SEED, key=["user_id", "movie_id"])
+    train = tagged.where("split = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
+    model = recommend.fit_als_explicit(train, "user_id", "movie_id", "rating", rank, iters, reg)
+    scored = small_result(model.transform(tagged.where("split = 'test'")).select(
+        "user_id", "movie_id", "rating", F.col("prediction").cast("double").alias("prediction")), (train,))
+    log.info("mean squared error of the predictions: %s", evaluate.regression_metrics(scored, "rating").first()["mse"])
+    return scored
+
+
+def watched_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users and the movies they watched, by a rating above 0, each pair once."""
+    latest = latest_ratings(movie_ratings(spark, base_dir)).where("rating > 0")
+    return latest.select("user_id", "movie_id", F.lit(1.0).alias("watched"))
+
+
+def watched_rank_error(pairs: DataFrame, fit, seed: int = SPLIT_SEED, others: int = 10) -> DataFrame:
+    """Expected rank error of held-out watched movies among unwatched ones drawn at random, ``others`` for each.
+
+    ``fit`` makes a model of the remaining pairs.
+    """
+    tagged = splits.assign_split(pairs, {"train": 0.8, "test": 0.2}, seed, key=["user_id", "movie_id"]).persist()
+    model, held = fit(tagged.where("split = 'train'")), tagged.where("split = 'test'")
+    movies = ordering.dense_ids(pairs, "movie_id", "at").persist()
+    draws = held.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(others))).alias("draw"), "movie_id").select(
+        "user_id", F.pmod(F.xxhash64("user_id", "movie_id", "draw"), F.lit(max(movies.count(), 1))).cast("int").alias("at"))
+    unwatched = draws.join(movies, "at").select("user_id", "movie_id").distinct().join(
+        pairs, ["user_id", "movie_id"], "left_anti").withColumn("watched", F.lit(0.0))
+    scored = model.transform(held.select("user_id", "movie_id", "watched").unionByName(unwatched))
+    return small_result(recommend.expected_rank_error(scored, "user_id", "watched", "prediction"), (tagged, movies))
+
+
+def movie_ratings_unseen_recommendations(spark: SparkSession, base_dir: str, n: int = 10, rank: int = 10, iters: int = 10,
+                                         reg: float = 0.05, alpha: float = 20.0) -> DataFrame:
+    """The n best movies for every user among those they haven't watched, learned from who watched what.
+
+    Pairs that nobody watched count as 0 in implicit factorization without being listed.  The log has the
+    expected rank error of the same settings on held-out pairs.
+    """
+    pairs = watched_pairs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = lambda train: recommend.fit_als_implicit(train, "user_id", "movie_id", "watched", rank, iters, reg, alpha)
+    log.info("expected rank error on held-out pairs: %s", watched_rank_error(pairs, fit).first()["rank_error"])
+    out = recommend.recommend_unseen(fit(pairs), pairs.drop("watched"), n, "user_id", "movie_id")
+    return small_result(out, (pairs,))
+
+
 def movie_ratings_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month of rating: rated rows, distinct users and movies, and the mean rating."""
     r = movie_ratings(spark, base_dir).where(F.col("rating").isNotNull())

@@ -7,10 +7,18 @@ later are pushed into the scan by Catalyst (Parquet reports them as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Delimited text that keeps every value: quotes are doubled inside quoted text, which may run over several lines; blanks
+#: stay, and only an empty field without quotes is null (the reader needs a text for null that no field has).
+EXACT_CSV = {"nullValue": "\u0000", "escape": '"', "multiLine": "true", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
@@ -43,12 +51,13 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = ",", header: bool = False) -> DataFrame:
-    """Read delimited text against a declared schema.
+    """Read delimited text against a declared schema, with every text as it was written.
 
-    CSV readers do not enforce ``nullable=False``; rows violating it are
+    A quoted text may hold separators, doubled quotes and line breaks; an empty field is null, a quoted
+    empty one an empty text.  CSV readers do not enforce ``nullable=False``; rows violating it are
     removed here so the declared schema holds.
     """
-    df = spark.read.schema(schema).csv(path, sep=sep, header=header, mode="PERMISSIVE")
+    df = spark.read.schema(schema).options(**EXACT_CSV).csv(path, sep=sep, header=header, mode="PERMISSIVE")
     if isinstance(schema, StructType):
         required = [f.name for f in schema.fields if not f.nullable]
         for name in required:
@@ -56,6 +65,33 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
     return df
 
 
+def load_csv(spark: SparkSession, path: str, schema: str, out_dir: str, sep: str = ",", header: bool = True,
+             null_value: str = EXACT_CSV["nullValue"]) -> DataFrame:
+    """Load delimited text into a typed table, and set damaged records aside.
+
+    An empty field is null, as is one with ``null_value``.  A record is damaged if it has too few or too many fields, or one that doesn't fit its type.  One pass over the
+    files writes the loaded rows to ``<out_dir>/damaged=false`` and the damaged records, as text in the
+    column ``record``, to ``<out_dir>/damaged=true``.  Raises an error if the two don't add up to the
+    records read.  Returns the loaded rows.  Records may run over several lines, so that a file
+    is read by one task: large exports should come as many files.
+    """
+    read = spark.read.schema(f"{schema}, record string").options(**EXACT_CSV).csv(
+        path, sep=sep, header=header, nullValue=null_value, columnNameOfCorruptRecord="record")
+    seen = Observation()
+    read = read.observe(seen, F.count(F.lit(1)).alias("records"), F.count("record").alias("damaged"))
+    read.withColumn("damaged", F.col("record").isNotNull()).write.mode("overwrite").partitionBy("damaged").parquet(out_dir)
+    return _reconciled(spark, f"{schema}, record string", out_dir, "damaged", seen).drop("record")
+
+
+def _reconciled(spark: SparkSession, schema: str, out_dir: str, flag: str, seen: Observation) -> DataFrame:
+    """The good rows of a load, once good and bad ones add up to what was read."""
+    stored = spark.read.schema(f"{schema}, {flag} boolean").parquet(out_dir)
+    kept = {r[0]: r[1] for r in stored.groupBy(flag).count().collect()}
+    if kept.get(True, 0) != seen.get[flag] or sum(kept.values()) != seen.get["records"]:
+        raise RuntimeError(f"read {seen.get} but stored {kept} under {out_dir}")
+    return stored.where(~F.col(flag)).drop(flag)
+
+
 def read_text_records(spark: SparkSession, path: str, sep: str,
                       fields: list[tuple[str, str]]) -> DataFrame:
     """Split text lines on ``sep`` into named, typed fields.
@@ -68,6 +104,21 @@ def read_text_records(spark: SparkSession, path: str, sep: str,
     return spark.read.text(path).select(*cols)
 
 
+def load_text_records(spark: SparkSession, path: str, sep: str, fields: list[tuple[str, str]], out_dir: str) -> DataFrame:
+    """Load text lines of fixed fields, and set aside those that lack one.
+
+    Complete records go to ``<out_dir>/incomplete=false``, the others to ``<out_dir>/incomplete=true``,
+    with the fields that could be read.  Raises an error if they don't add up to the lines read.
+    """
+    read = read_text_records(spark, path, sep, fields)
+    seen = Observation()
+    incomplete = ~reduce(and_, [F.col(name).isNotNull() for name, _ in fields])
+    read = read.withColumn("incomplete", incomplete).observe(
+        seen, F.count(F.lit(1)).alias("records"), F.count_if("incomplete").alias("incomplete"))
+    read.write.mode("overwrite").partitionBy("incomplete").parquet(out_dir)
+    return _reconciled(spark, ", ".join(f"{name} {kind}" for name, kind in fields), out_dir, "incomplete", seen)
+
+
 def _quote(sep: str) -> str:
     return "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
 

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import flight_event_ts
+from cormorant.plans.flights import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from cormorant.session import job_dir
 from cormorant.sources import table_stream
 from cormorant.streaming.batches import path_exists, read_batches, run_stream, write_batch
 
 log = logging.getLogger(__name__)
 
-FLIGHTS_SCHEMA = ("mon int, dom int, dow int, carrier string, flight int, tailnum string, org string, dest string, "
-                  "mile int, depart double, duration int, delay int, reported_at timestamp_ntz")
-FLIGHT_COLUMNS = [c.split()[0] for c in FLIGHTS_SCHEMA.split(", ")]
 
 
 def row_key(cols) -> F.Column:

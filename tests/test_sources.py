@@ -1,20 +1,23 @@
 """Readers and writers round-trip small files the test writes itself."""
 
+import csv
 import gzip
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cormorant.operators import clean
-from cormorant.sources import (read_csv, read_csv_inferred, read_csv_typed, read_parquet, read_text_records,
-                               sql_over_tables, write_json, write_parquet)
+from cormorant.sources import (load_csv, load_text_records, read_csv, read_csv_inferred, read_csv_typed, read_parquet,
+                               read_text_records, sql_over_tables, write_json, write_parquet)
 
 
 def test_csv_readers(spark, out_dir):
     path = os.path.join(out_dir, "a.csv.gz")
     with gzip.open(path, "wt") as f:
-        f.write("Destination Airport,Actual elapsed time (Minutes),n\nLAX,120,NA\nsfo ,,3\n")
+        f.write("place,wait time (min),n\nLAX,120,NA\nsfo ,,3\n")
     raw = read_csv(spark, path)
     assert [t for _, t in raw.dtypes] == ["string", "string", "string"] and raw.count() == 2
     inferred = read_csv_inferred(spark, path)
@@ -56,3 +59,42 @@ def test_sql_over_tables(spark):
     df = spark.createDataFrame([(10,), (20,)], "m int")
     out = sql_over_tables(spark, "SELECT avg(m) AS a FROM {t}", t=df).first()["a"]
     assert out == 15.0
+
+
+#: Texts made up to break a reader that guesses at quotes, blanks, line ends or nulls.
+AWKWARD = ["", " ", "  two  ", "a;b,c", 'say "hi"', '"', '""', "\\", "end\\", "\\n", "line\nbreak", "cr\rlf\r\n", "\ttab\t", "é ü 😀", "#x",
+           "null", "NULL", "'", "\n", '";"', "0", "-"]
+
+
+@pytest.mark.parametrize("sep", [";", ","])
+def test_typed_csv_keeps_every_text(spark, out_dir, sep):
+    with open(os.path.join(out_dir, "m.csv"), "w", newline="") as f:
+        writer = csv.writer(f, delimiter=sep, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n")
+        writer.writerows((i, text) for i, text in enumerate(AWKWARD))
+        f.write(f"99{sep}\n")
+    got = {r.id: r.text for r in read_csv_typed(spark, out_dir, "id int, text string", sep=sep).collect()}
+    assert got == {**dict(enumerate(AWKWARD)), 99: None}
+
+
+def test_damaged_records_are_set_aside(spark, out_dir):
+    src, target = os.path.join(out_dir, "src"), os.path.join(out_dir, "loaded")
+    os.mkdir(src)
+    for name, lines in (("a", ["1,x,2024-01-02 03:04:05.000006", "2", "3,NA,NA", "4,y,NA,more"]), ("b", ['5,"p\nq",NA', "z,w,NA"])):
+        with open(os.path.join(src, name), "w") as f:
+            f.write("\n".join(["id,text,at", *lines]) + "\n")
+    for _ in range(2):
+        rows = load_csv(spark, src, "id int, text string, at timestamp_ntz", target, null_value="NA")
+    assert sorted((r.id, r.text, str(r.at)) for r in rows.collect()) == [
+        (1, "x", "2024-01-02 03:04:05.000006"), (3, None, "None"), (5, "p\nq", "None")]
+    damaged = spark.read.parquet(f"{target}/damaged=true")
+    assert sorted(r.record.strip() for r in damaged.collect()) == ["2", "4,y,NA,more", "z,w,NA"]
+
+
+def test_incomplete_lines_are_set_aside(spark, out_dir):
+    path = os.path.join(out_dir, "r.txt")
+    with open(path, "w") as f:
+        f.write("1,10,4.5\n2,x,3\n3,12\n4,13,\n5,14,2\n")
+    fields = [("user", "int"), ("item", "int"), ("rating", "double")]
+    rows = load_text_records(spark, path, ",", fields, f"{out_dir}/loaded")
+    assert sorted(map(tuple, rows.collect())) == [(1, 10, 4.5), (5, 14, 2.0)]
+    assert spark.read.parquet(f"{out_dir}/loaded/incomplete=true").count() == 3
