@@ -125,16 +125,21 @@ def pack_documents(docs: DataFrame, size: int = 2048, vocabulary: str | None = N
     return ranked.select(*names[:5], "rank").mapInArrow(place, _PIECES + ", sequence_id bigint, offset bigint")
 
 
-def packed_sequences(docs: DataFrame, places: DataFrame, size: int = 2048, vocabulary: str | None = None) -> DataFrame:
-    """The token ids of each sequence that :func:`pack_documents` planned: sequence_id, ids.
+def packed_sequences(docs: DataFrame, size: int = 2048, vocabulary: str | None = None) -> DataFrame:
+    """The training sequences themselves: sequence_id, ids, and pieces (doc_id, start and length) in their order.
 
-    Needs unique document ids.
+    Places and odd rows are those of :func:`pack_documents`.  Texts are encoded a second time, which costs less than
+    to carry their ids along while places are found.
     """
-    pieces = encode_pieces(docs, size, vocabulary or default_vocabulary(), with_ids=True)
-    placed = places.select("doc_id", "start", "sequence_id", "offset").join(
-        pieces.select("doc_id", "start", "ids"), ["doc_id", "start"])
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return placed.groupBy("sequence_id").agg(F.flatten(parts["ids"]).alias("ids"))
+    same_piece = ["piece", "start", "ids_crc32"]
+    keyed = lambda pieces: pieces.withColumn("piece", F.xxhash64("doc_id", "length"))  # repeated rows share their pieces
+    ids = keyed(encode_pieces(docs, size, vocabulary or default_vocabulary(), with_ids=True))
+    placed = keyed(pack_documents(docs, size, vocabulary)).join(
+        ids.select(*same_piece, "ids").dropDuplicates(same_piece), same_piece)
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    pieces = F.transform(parts, lambda x: F.struct(x["doc_id"], x["start"], x["length"]))
+    return placed.groupBy("sequence_id").agg(
+        F.flatten(parts["ids"]).alias("ids"), pieces.cast("array<struct<doc_id: bigint, start: bigint, length: bigint>>").alias("pieces"))
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

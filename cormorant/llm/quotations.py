@@ -15,6 +15,8 @@ from cormorant.session import StoredTable, shared_dir
 
 #: A line that introduces a quotation, such as "On Monday, Ann wrote:".
 ATTRIBUTION = r"(?i)^on .{1,200} wrote:\s*$"
+#: The signs that a quoted line begins with.
+SIGNS = r"^[\s>]*>"
 
 
 def _passage(level: str) -> str:
@@ -33,26 +35,28 @@ _PARAGRAPHS = rf"""filter(transform(split({_MARKED}, '\u0001'), x -> struct(
     trim(lower(regexp_replace(substring(x, instr(x, '\u0002') + 1), '\\s+', ' '))) AS text)), x -> x.text <> '')"""
 
 
-def parse_quotes(messages: DataFrame) -> DataFrame:
+def parse_quotes(messages: DataFrame, attribution: str = ATTRIBUTION) -> DataFrame:
     """Add ``own_text``, the message without quotations, and hashes: ``passages``, ``paragraphs``.
 
     ``passages`` has one of the whole text of each quote level, ``paragraphs`` the level and hash of each paragraph.
 
     Level 0 is the message's own text.  Line breaks, case and white space don't matter to the hashes.
-    Lines that introduce a quotation are left out, quoted ones too.
+    Lines that introduce a quotation, by the pattern ``attribution``, are left out, quoted ones too.  Levels count
+    in the order of the numbers of signs that occur, so a line with very many signs is one level deeper than the others.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n?", "\n")
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.regexp_replace(x, r"^(\s*>)+\s*", "").rlike(ATTRIBUTION))
-    signs = lambda x: F.regexp_extract(x, r"^(\s*>)*", 0)
-    lines = F.transform(kept, lambda x: F.struct(
-        F.length(F.regexp_replace(signs(x), r"\s", "")).alias("level"), F.regexp_replace(x, r"^(\s*>)+ ?", "").alias("words")))
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.regexp_replace(x, SIGNS + r"\s*", "").rlike(attribution))
+    signs = lambda x: F.length(F.regexp_replace(F.regexp_extract(x, SIGNS, 0), r"\s", ""))
+    counted = F.transform(kept, lambda x: F.struct(signs(x).alias("level"), F.regexp_replace(x, SIGNS + " ?", "").alias("words")))
+    lines = F.expr("""transform(counted, x -> struct(
+        CAST(array_position(array_sort(array_union(array(0), counted.level)), x.level) - 1 AS INT) AS level, x.words AS words))""")
     own = F.expr("array_join(transform(filter(lines, x -> x.level = 0), x -> x.words), '\\n')")
     levels = "sequence(0, array_max(transform(lines, x -> x.level)))"
     hashes = F.expr(f"transform({levels}, n -> sha2({_passage('n')}, 256))")
     own = F.regexp_replace(own, r"^\s+|\s+$", "")
     paragraphs = F.expr(f"transform({_PARAGRAPHS}, x -> struct(x.level AS level, sha2(x.text, 256) AS text))")
-    return messages.withColumn("lines", lines).withColumns(
-        {"own_text": own, "passages": hashes, "paragraphs": paragraphs}).drop("lines")
+    return messages.withColumn("counted", counted).withColumn("lines", lines).withColumns(
+        {"own_text": own, "passages": hashes, "paragraphs": paragraphs}).drop("counted", "lines")
 
 
 #: SQL for the keys under which a message is found: its own text, alone and with one, two and more of the
@@ -98,7 +102,7 @@ def _originals(parsed: DataFrame) -> DataFrame:
     return scored.groupBy("message_id").agg(F.max_by("reply_to", order).alias("reply_to"))
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, attribution: str = ATTRIBUTION) -> DataFrame:
     """Conversations in reply order, without quotations.
 
     ``messages`` needs ``message_id`` (bigint, later messages have larger ones)
@@ -113,9 +117,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     starts a conversation.  Messages without any own text (null and empty ones
     too) are never taken for an original.  Rows with a null id stand alone, and
     repeated rows stay.  An empty table gives an empty result.
+
+    ``attribution`` is a pattern for the lines by which mail programs introduce a quotation.
     """
     shared_dir(messages.sparkSession)
-    parsed = parse_quotes(messages.select(F.col("message_id").cast("bigint").alias("message_id"), "text"))
+    parsed = parse_quotes(messages.select(F.col("message_id").cast("bigint").alias("message_id"), "text"), attribution)
     parsed = StoredTable(parsed.drop("text"), "quotations").rows
     links = _originals(parsed)
     up = StoredTable(links.select("message_id", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth"),

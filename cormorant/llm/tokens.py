@@ -31,6 +31,26 @@ def load_encoding(path: str):
                              special_tokens={"<|endoftext|>": max(ranks.values()) + 1})
 
 
+@functools.lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    """The tokenizer of a JSON file, loaded once per Python process."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def load_encoder(path: str) -> Callable[[str], list[int]]:
-    """Turns a text into ids; markers in it count as such."""
-    return functools.partial(load_encoding(path).encode, allowed_special="all")
+    """Turns a text into ids; markers in it count as such.
+
+    The fast library gives up on about a million spaces in a row.  Such a text is encoded by the slower one, which reads
+    the same vocabulary from the ``.json`` file beside ``path`` and gives the same ids.
+    """
+    encoding = load_encoding(path)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return load_tokenizer(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
+
+    return encode

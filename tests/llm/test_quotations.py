@@ -52,3 +52,14 @@ def test_cut_and_interleaved_quotations(spark):
             (5, "Deep\n> This mail is missing\n>> Another mail.\n>>\n>> Regards"),
             (7, "Lost mail\n> This mail is missing too\n>\n> So much for it\n>\n> Regards\n>> First point in two lines."), (6, "Sure\n> No.\n>\n> See you")]
     assert originals(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 4, 7: 1}
+
+
+def test_very_deep_and_very_long_quotations(spark):
+    # Invented mail for this test; the second pattern is for introductions in German.
+    rows = [(1, "Lunch?"), (2, "Sure.\n> Lunch?\n" + ">" * 100_000 + " too deep"), (3, "Gern.\nAm Montag schrieb Ann:\n> Sure."),
+            (4, " >" * 60_000), (5, "x " * 200_000 + "\n> Lunch?")]
+    assert originals(spark, rows) == {1: None, 2: 1, 3: 2, 4: None, 5: 1}
+    rows = [(1, "Mittag?"), (2, "Ja.\n> Mittag?"), (3, "Gut.\nAm Montag schrieb Bob:\n> Ja.\n> Am Montag schrieb Ann:\n>> Mittag?")]
+    messages = spark.createDataFrame(rows, "message_id bigint, text string")
+    got = link_quotations(messages, attribution="^Am .{1,200} schrieb .{1,200}:$")
+    assert {r.message_id: (r.reply_to, r.text) for r in got.collect()} == {1: (None, "Mittag?"), 2: (1, "Ja."), 3: (2, "Gut.")}

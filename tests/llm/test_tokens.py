@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -73,14 +73,25 @@ def test_packing_odd_rows(spark):
     assert pack_documents(docs.limit(0), 64).count() == 0
 
 
-def test_sequences_hold_the_planned_ids(spark):
-    rows = [(i, t) for i, (_, t, *_) in enumerate(odd_documents(7))]
+def test_sequences_hold_all_ids(spark):
+    rows = odd_documents(7)
+    docs, ids = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS ids", "2 AS pieces"), Counter()
+    for r in packed_sequences(docs, 64).collect():
+        at = 0
+        for doc_id, start, length in r.pieces:
+            ids[doc_id, start, tuple(r.ids[at:at + length])] += 1
+            at += length
+        assert at == len(r.ids) <= 64
+    assert ids == Counter((doc_id, start, tuple([*x, 1][start:start + 64])) for (doc_id, *_), x in zip(rows, encoded(rows))
+                          for start in range(0, len(x) + 1, 64))
+    assert packed_sequences(docs.limit(0), 64).count() == 0
+
+
+def test_long_white_space(spark):
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, "\n" * 1_200_000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    places = pack_documents(docs, 64).persist()
-    ids = dict(zip((i for i, _ in rows), ([*x, 1] for x in encoded(rows))))
-    sequences = {r.sequence_id: r.ids for r in packed_sequences(docs, places, 64).collect()}
-    for r in places.collect():
-        assert sequences[r.sequence_id][r.offset:r.offset + r.length] == ids[r.doc_id][r.start:r.start + r.length]
+    assert check(rows, pack_documents(docs).collect(), 2048) > 0.99
+    assert sorted(r.length for r in length_histogram(docs).collect()) == sorted(map(len, encoded(rows)))
 
 
 def test_packing_whole_table(spark, small_dir):
