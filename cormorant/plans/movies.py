@@ -202,14 +202,17 @@ def load_rating_lines(spark: SparkSession, path: str, out_dir: str | None = None
 def rating_predictions(ratings: DataFrame, rank: int = 10, iters: int = 10, reg: float = 0.01) -> DataFrame:
     """Factorize four fifths of the ratings, and set each of the others beside its prediction.
 
-    ``ratings`` has one row per user and movie.  Ratings of users or movies that training never saw are left out.
-    The log has the mean squared error.
+    ``ratings`` has one row per user and movie.  What is factorized is how far a rating lies from the mean, so that
+    a user or movie with few ratings is predicted near the mean.  Ratings of users or movies that training never
+    saw are left out.  The log has the mean squared error.
     """
     tagged = splits.assign_split(ratings, {"train": 0.8, "test": 0.2}, SPLIT_SEED, key=["user_id", "movie_id"])
     train = tagged.where("split = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
-    model = recommend.fit_als_explicit(train, "user_id", "movie_id", "rating", rank, iters, reg)
+    mean = train.agg(F.avg("rating")).first()[0] or 0.0
+    above = train.withColumn("above", F.col("rating") - mean)
+    model = recommend.fit_als_explicit(above, "user_id", "movie_id", "above", rank, iters, reg, nonnegative=False)
     scored = small_result(model.transform(tagged.where("split = 'test'")).select(
-        "user_id", "movie_id", "rating", F.col("prediction").cast("double").alias("prediction")), (train,))
+        "user_id", "movie_id", "rating", (F.col("prediction") + mean).alias("prediction")), (train,))
     log.info("mean squared error of the predictions: %s", evaluate.regression_metrics(scored, "rating").first()["mse"])
     return scored
 

@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it has kept.  Between stages
+Each stage takes the documents that the one before it has kept.  Nulls in any
+column, repeated rows, empty and very long texts are treated as the stage's operator
+says; rows that it doesn't drop stay as they are.  An empty table passes through.  Between stages
 they are written to the shared folder and read again, so a lost executor costs
 no more than one stage.
 """
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cormorant.llm.digest_index import keep_first_copies, new_index
 from cormorant.llm.ngram_join import keep_one_per_group
-from cormorant.llm.packing import pack_documents
+from cormorant.llm.packing import packed_sequences
 from cormorant.llm.string_tiling import drop_benchmark_matches
 from cormorant.llm.weak_labels import keep_clean
 from cormorant.session import StoredTable
@@ -38,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens into sequences of 2048."""
-    return pack_documents(docs)
+    """Training sequences of at most 2048 token ids, with the documents that they come from."""
+    return packed_sequences(docs)
 
 
 STAGES = [

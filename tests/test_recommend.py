@@ -63,9 +63,10 @@ def test_halving_finds_the_best_of_the_whole_grid(spark):
     assert full[fits[-1][1]] == min(full)
 
 
-def test_predictions_stand_beside_their_ratings(spark, small_dir):
-    latest = movies.latest_ratings(movies.movie_ratings(spark, small_dir)).where("rating IS NOT NULL").drop("rated_at")
+def test_predictions_stand_beside_their_ratings(spark, data_root):
+    latest = movies.latest_ratings(movies.movie_ratings(spark, f"{data_root}/sf0.01")).where("rating IS NOT NULL").drop("rated_at")
     got = movies.rating_predictions(latest)
     assert got.where("prediction IS NULL OR isnan(prediction)").count() == 0 < got.count()
     assert got.select("user_id", "movie_id").distinct().count() == got.count() == got.drop("prediction").join(
         latest.withColumnRenamed("rating", "given"), ["user_id", "movie_id"]).where(F.col("rating") == F.col("given")).count()
+    assert got.select((F.avg((F.col("rating") - F.col("prediction")) ** 2) < F.var_samp("rating"))).first()[0]
