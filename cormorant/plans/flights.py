@@ -372,9 +372,9 @@ def flights_delay_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _classifier_frames(spark, base_dir)
     tree = models.fit_decision_tree(train)
     logit = LogisticRegression().fit(train)
-    out = evaluate.compare_models({"tree": _scored(tree, test), "logistic": _scored(logit, test)},
-                                  lambda s: evaluate.binary_metrics(s, "label", "prediction", "score"))
-    return small_result(out, (train, test))
+    scored = {name: _scored(model, test).persist(StorageLevel.MEMORY_AND_DISK) for name, model in (("tree", tree), ("logistic", logit))}
+    out = evaluate.compare_models(scored, lambda s: evaluate.binary_metrics(s, "label", "prediction", "score"))
+    return small_result(out, (train, test, *scored.values()))
 
 
 def flights_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_lasso_zeroes_noise_and_classifier_beats_chance(spark):
     assert evaluate.binary_metrics(scored).first()["auc"] > 0.9
 
 
+def test_tuning_metric_is_the_exact_roc_area(spark):
+    rng = random.Random(7)
+    rows = [(rng.randrange(2), rng.randrange(12) / 12) for _ in range(300)]  # many equal scores
+    pairs = [(a, b) for y, a in rows if y for x, b in rows if not x]
+    want = sum((a > b) + 0.5 * (a == b) for a, b in pairs) / len(pairs)
+    scored = spark.createDataFrame(rows, "label int, score double")
+    assert abs(evaluate.ExactAUCEvaluator(score="score").evaluate(scored) - want) < 1e-9
+    assert abs(evaluate.roc_auc(scored).first()["auc"] - want) < 1e-9
+
+
 def test_grid_search_marks_the_best_point(spark):
     df = planted(spark)
     lr = LinearRegression(labelCol="y")
