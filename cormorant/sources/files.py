@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,25 +70,23 @@ def load_csv(spark: SparkSession, path: str, schema: str, out_dir: str, sep: str
     """Load delimited text into a typed table, and set damaged records aside.
 
     An empty field is null, as is one with ``null_value``.  A record is damaged if it has too few or too many fields, or one that doesn't fit its type.  One pass over the
-    files writes the loaded rows to ``<out_dir>/damaged=false`` and the damaged records, as text in the
+    files (and another one to count their records) writes the loaded rows to ``<out_dir>/damaged=false`` and the damaged records, as text in the
     column ``record``, to ``<out_dir>/damaged=true``.  Raises an error if the two don't add up to the
     records read.  Returns the loaded rows.  Records may run over several lines, so that a file
     is read by one task: large exports should come as many files.
     """
-    read = spark.read.schema(f"{schema}, record string").options(**EXACT_CSV).csv(
+    reader = lambda columns: spark.read.schema(columns).options(**EXACT_CSV).csv(
         path, sep=sep, header=header, nullValue=null_value, columnNameOfCorruptRecord="record")
-    seen = Observation()
-    read = read.observe(seen, F.count(F.lit(1)).alias("records"), F.count("record").alias("damaged"))
-    read.withColumn("damaged", F.col("record").isNotNull()).write.mode("overwrite").partitionBy("damaged").parquet(out_dir)
-    return _reconciled(spark, f"{schema}, record string", out_dir, "damaged", seen).drop("record")
+    read = reader(f"{schema}, record string").withColumn("damaged", F.col("record").isNotNull())
+    read.write.mode("overwrite").partitionBy("damaged").parquet(out_dir)
+    return _reconciled(spark, f"{schema}, record string", out_dir, "damaged", reader(schema).count()).drop("record")
 
 
-def _reconciled(spark: SparkSession, schema: str, out_dir: str, flag: str, seen: Observation) -> DataFrame:
-    """The good rows of a load, once good and bad ones add up to what was read."""
+def _reconciled(spark: SparkSession, schema: str, out_dir: str, flag: str, records: int) -> DataFrame:
+    """The good rows of a load, once good and bad ones add up to the number of records in the files."""
     stored = spark.read.schema(f"{schema}, {flag} boolean").parquet(out_dir)
-    kept = {r[0]: r[1] for r in stored.groupBy(flag).count().collect()}
-    if kept.get(True, 0) != seen.get[flag] or sum(kept.values()) != seen.get["records"]:
-        raise RuntimeError(f"read {seen.get} but stored {kept} under {out_dir}")
+    if stored.count() != records:
+        raise RuntimeError(f"{records} records read, but {stored.count()} stored under {out_dir}")
     return stored.where(~F.col(flag)).drop(flag)
 
 
@@ -110,13 +108,11 @@ def load_text_records(spark: SparkSession, path: str, sep: str, fields: list[tup
     Complete records go to ``<out_dir>/incomplete=false``, the others to ``<out_dir>/incomplete=true``,
     with the fields that could be read.  Raises an error if they don't add up to the lines read.
     """
-    read = read_text_records(spark, path, sep, fields)
-    seen = Observation()
     incomplete = ~reduce(and_, [F.col(name).isNotNull() for name, _ in fields])
-    read = read.withColumn("incomplete", incomplete).observe(
-        seen, F.count(F.lit(1)).alias("records"), F.count_if("incomplete").alias("incomplete"))
+    read = read_text_records(spark, path, sep, fields).withColumn("incomplete", incomplete)
     read.write.mode("overwrite").partitionBy("incomplete").parquet(out_dir)
-    return _reconciled(spark, ", ".join(f"{name} {kind}" for name, kind in fields), out_dir, "incomplete", seen)
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields)
+    return _reconciled(spark, schema, out_dir, "incomplete", spark.read.text(path).count())
 
 
 def _quote(sep: str) -> str:

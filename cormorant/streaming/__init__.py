@@ -1 +1 @@
-"""Streaming ingestion and keyed tables maintained by upserts."""
+"""Streaming ingestion and tables kept batch by batch."""
