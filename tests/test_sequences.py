@@ -17,15 +17,22 @@ def as_dict(df, key, value):
     return {r[key]: r[value] for r in df.collect()}
 
 
+def random_lists(seed, values=6, count=60):
+    rng = random.Random(seed)
+    return {str(k): [rng.randrange(values) for _ in range(rng.randrange(1, 12))] for k in range(count)}
+
+
 def test_first_unique(spark):
-    df = seqs(spark, {"a": list("mmmok"), "b": list("mmm"), "c": list("1121")}, vtype="string")
-    out = as_dict(sequences.first_unique(df, ["k"], ["pos"], "v", "u"), "k", "u")
-    assert out == {"a": "o", "b": None, "c": "2"}
+    lists = random_lists(11)
+    out = as_dict(sequences.first_unique(seqs(spark, lists), ["k"], ["pos"], "v", "u"), "k", "u")
+    assert out == {k: next((v for v in vals if vals.count(v) == 1), None) for k, vals in lists.items()}
+    assert None in out.values()
 
 
 def test_count_pairs(spark):
-    df = seqs(spark, {"a": [10, 20, 20, 10, 10, 30, 50, 10, 20], "b": [1]})
-    assert as_dict(sequences.count_pairs(df, ["k"], "v"), "k", "pairs") == {"a": 3, "b": 0}
+    lists = random_lists(12)
+    out = as_dict(sequences.count_pairs(seqs(spark, lists), ["k"], "v"), "k", "pairs")
+    assert out == {k: sum(vals.count(v) // 2 for v in set(vals)) for k, vals in lists.items()}
 
 
 def brackets(spark, texts):
