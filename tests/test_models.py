@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import LinearRegression
 
 from cormorant.operators import encode, evaluate, models, tuning
@@ -90,6 +91,13 @@ def test_grid_search_marks_the_best_point(spark):
     assert best["test_rmse"] is not None and all(r["test_rmse"] is None for r in rows if not r["is_best"])
 
 
+def test_dummies_of_many_categories_stay_sparse(spark):
+    df = spark.range(300).selectExpr("CAST(id AS STRING) AS cat")
+    out = Pipeline(stages=stages()[:2]).fit(df).transform(df)
+    assert {type(r.cat_d) for r in out.collect()} == {SparseVector}
+    assert sorted(r.cat_d.indices.tolist() for r in out.collect()) == [[], *([i] for i in range(299))]
+
+
 def test_feature_importances_by_name(spark):
     df = planted(spark)
     feats = encode.assemble_features(["noise", "x"]).transform(df)
