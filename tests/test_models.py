@@ -8,8 +8,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator
 
-from cormorant.operators import encode, evaluate, models, tuning
+from cormorant.operators import encode, evaluate, models, splits, tuning
 from cormorant.plans import flights, homes, messages
 from cormorant.streaming.messages import messages_spam_stream
 
@@ -98,6 +99,27 @@ def test_dummies_of_many_categories_stay_sparse(spark):
     assert sorted(r.cat_d.indices.tolist() for r in out.collect()) == [[], *([i] for i in range(299))]
 
 
+def test_feature_stages_are_fitted_once_per_fold(spark):
+    class Counted(encode.DummyEncoder):
+        fits = 0
+
+        def _fit(self, dataset):
+            Counted.fits += 1
+            return super()._fit(dataset)
+
+    df, lr = planted(spark), LinearRegression(labelCol="y")
+    index, _, assemble = stages()
+    pipe = Pipeline(stages=[index, Counted(inputCol="cat_idx", outputCol="cat_d"), assemble, lr])
+    grid = tuning.param_grid({lr.regParam: [0.0, 0.1, 1.0], lr.elasticNetParam: [0.0, 1.0]})
+    ev = RegressionEvaluator(labelCol="y")
+    model = tuning.cross_validate(df, pipe, ev, grid, k=3)
+    assert Counted.fits == 3 + 1  # the last for the best model on all rows
+    plain = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=3, foldCol="fold").fit(
+        splits.k_folds(df, 3, 7))
+    assert np.allclose(model.avgMetrics, plain.avgMetrics, rtol=1e-9)
+    assert np.allclose(model.bestModel.stages[-1].coefficients, plain.bestModel.stages[-1].coefficients)
+
+
 def test_feature_importances_by_name(spark):
     df = planted(spark)
     feats = encode.assemble_features(["noise", "x"]).transform(df)
