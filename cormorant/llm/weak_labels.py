@@ -37,6 +37,10 @@ INSULTS = ["dumb", "garbage", "idiot", "idiots", "loser", "losers", "moron", "mo
 NO_VOTE = -1
 SURE = 0.96
 FEATURE_BITS = 18
+#: Documents that one task learns from, about.
+SHARD_DOCUMENTS = 9_000
+#: Steps between 0 and 1 in which held-out probabilities are counted.
+_BINS = 10_000
 STEM_BYTES = (4, 6)
 ENDING_BYTES = 3
 
@@ -146,7 +150,7 @@ class LinearScorer:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def train_scorer(rows: list[np.ndarray], labels: np.ndarray, steps: int = 1500, batch: int = 200,
+def train_scorer(rows: list[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 200,
                  least_documents: int = 4, penalty: float = 1e-3) -> LinearScorer:
     """Softmax regression on soft labels, with step sizes that shrink per weight.
 
@@ -206,24 +210,55 @@ def _training_features(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             for part, texts in slices(batch):
                 features, first = hashed_features(texts, split_words(texts))
                 packed = [features[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["pattern", "features"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(packed, pa.binary())],
+                                                 ["row_key", "pattern", "features"])
 
-    rows = docs.select(row_key().alias("row_key"), "text").join(F.broadcast(chosen), "row_key")
-    return rows.select("pattern", "text").mapInArrow(pack, "pattern int, features binary")
+    rows = docs.select(row_key().alias("row_key"), "text").join(chosen, "row_key")
+    return rows.select("row_key", "pattern", "text").mapInArrow(pack, "row_key bigint, pattern int, features binary")
 
 
-def fit_scorer(docs: DataFrame, labels: DataFrame, training_docs: int = 3_000,
-               may_lose: float = 0.01) -> LinearScorer:
+def _learn_halves(posterior: np.ndarray, shift: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """A function that trains one scorer on each half of a shard and tries it on the other half.
+
+    It returns the scorers' weights that are not zero, their biases (with ``shift`` added), and how many clean
+    documents of the other half got which probability of being clean.  Equal texts are in the same half.
+    """
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("row_key")
+        packed, labels = shard["features"].to_pylist(), posterior[shard["pattern"].to_numpy()]
+        rows, half = [np.frombuffer(x, "<i4") for x in packed], np.array([zlib.crc32(x) & 1 for x in packed])
+        found = []
+        for own in np.unique(half):
+            scorer = train_scorer([r for r, h in zip(rows, half) if h == own], labels[half == own])
+            scorer.bias += shift
+            used = np.flatnonzero(scorer.weights.any(axis=1))
+            found += [("weight", used, scorer.weights[used]), ("bias", np.zeros(1, int), scorer.bias[None])]
+            clean = [rows[i] for i in np.flatnonzero((half != own) & (labels[:, 0] > 0.5))]
+            if clean:
+                p = scorer.probabilities(np.concatenate(clean), np.cumsum([0, *map(len, clean)]))[:, 0]
+                bins, n = np.unique((p * _BINS).astype(int), return_counts=True)
+                found.append(("held out", bins, np.repeat(n[:, None], len(CLASSES), axis=1)))
+        kinds = np.repeat([kind for kind, _, _ in found], [len(slots) for _, slots, _ in found])
+        values = np.concatenate([v for _, _, v in found]).astype(float)
+        return pa.table([pa.array(kinds.tolist(), pa.string()), pa.array(np.concatenate([x for _, x, _ in found]), pa.int32()),
+                         *map(pa.array, values.T.copy())], ["kind", "slot", *CLASSES])
+
+    return learn
+
+
+def fit_scorer(docs: DataFrame, labels: DataFrame, may_lose: float = 0.01) -> LinearScorer:
     """Fit the scorer on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality, toxic; 1 or 0).
 
-    Votes are counted over all documents.  The linear model is trained on about
-    ``training_docs`` documents of each class, drawn by a hash of the row from
-    those whose class is sure (from all, if no document is surely clean).  The
-    bias then makes up for the classes' different shares among these and among all.
+    Votes are counted over all documents.  Linear models learn from every document
+    whose class is sure (from all, if no document is surely clean): these are dealt
+    by a hash into shards of bounded size, each half of a shard trains a model, and
+    the scorer is the mean of all models.  The bias makes up for the classes'
+    different shares among these documents and among all.
 
-    A fifth of the sample is held out.  Documents are accepted from the
-    probability on that all but ``may_lose`` of its clean documents reach, and
-    never below one half.
+    Each of these documents is also judged by the model of its shard's other half.
+    Documents are accepted from the probability on that all but ``may_lose`` of the
+    clean ones reach, and never below one half.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -235,28 +270,26 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, training_docs: int = 3_000,
     likely, sure = posterior.argmax(axis=1), posterior.max(axis=1, initial=0) >= SURE
     if not (sure & (likely == 0)).any():
         sure[:] = True
-    of_class = np.bincount(likely[sure], counts[sure], len(CLASSES))
-    share = np.where(sure, training_docs / np.maximum(of_class, 1)[likely], 0)
-    drawn = spark.createDataFrame(
-        [(r.reviewer, r.votes, k, float(x)) for k, (r, x) in enumerate(zip(patterns, share)) if x],
-        "reviewer int, votes binary, pattern int, share double")
-    chosen = (voted.join(F.broadcast(drawn), ["reviewer", "votes"])
-              .where(F.pmod(F.xxhash64("row_key"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-              .select("row_key", "pattern").dropDuplicates(["row_key"]))
-    sample = _training_features(docs, chosen).checkpoint().orderBy("pattern", "features").toLocalIterator()
-    rows, soft, held = [], [], []
-    for r in sample:
-        rows.append(np.frombuffer(r.features, "<i4"))
-        soft.append(posterior[r.pattern])
-        held.append(zlib.crc32(r.features) % 5 == 0)
-    soft, held = np.array(soft).reshape(-1, len(CLASSES)), np.array(held, dtype=bool)
-    scorer = train_scorer([r for r, h in zip(rows, held) if not h], soft[~held])
-    overall = posterior.T @ counts if patterns else np.ones(len(CLASSES))
-    scorer.bias += np.log((overall + 1) / (overall.sum() + 3)) - np.log((soft.sum(axis=0) + 1) / (len(soft) + 3))
-    clean = [rows[i] for i in np.flatnonzero(held & (soft[:, 0] > 0.5))]
-    if clean:
-        found = scorer.probabilities(np.concatenate(clean), np.cumsum([0, *map(len, clean)]))
-        scorer.least_clean = max(scorer.least_clean, float(np.quantile(found[:, 0], may_lose)))
+    overall, learned = posterior.T @ counts, posterior[sure].T @ counts[sure]
+    shift = np.log((overall + 1) / (overall.sum() + 3)) - np.log((learned + 1) / (learned.sum() + 3))
+    known = spark.createDataFrame([(r.reviewer, r.votes, k) for k, r in enumerate(patterns) if sure[k]],
+                                  "reviewer int, votes binary, pattern int")
+    chosen = voted.join(F.broadcast(known), ["reviewer", "votes"]).select("row_key", "pattern").dropDuplicates(["row_key"])
+    shards = -(-int(counts[sure].sum()) // SHARD_DOCUMENTS)
+    shard = F.pmod(F.xxhash64("row_key"), F.lit(max(shards, 1))).alias("shard")
+    learnt = _training_features(docs, chosen).groupBy(shard).applyInArrow(
+        _learn_halves(posterior, shift), "kind string, slot int, clean double, junk double, toxic double")
+    total = learnt.groupBy("kind", "slot").agg(F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in CLASSES)).toArrow()
+    kind, slot = np.array(total["kind"].to_pylist(), dtype=object), total["slot"].to_numpy()
+    values = np.stack([total[c].to_numpy() for c in CLASSES], axis=1)
+    scorer = LinearScorer(np.zeros((1 << FEATURE_BITS, len(CLASSES))), shift)
+    if len(kind):
+        models = total["n"].to_numpy()[kind == "bias"][0]
+        scorer.weights[slot[kind == "weight"]] = values[kind == "weight"] / models
+        scorer.bias = values[kind == "bias"][0] / models
+    held = np.bincount(slot[kind == "held out"], values[kind == "held out", 0], _BINS + 1)
+    if held.any():
+        scorer.least_clean = max(scorer.least_clean, float(np.argmax(np.cumsum(held) > may_lose * held.sum()) / _BINS))
     return scorer
 
 

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cormorant.llm import weak_labels
 from cormorant.llm.weak_labels import CLASSES, LABELLERS, NO_VOTE, estimate_posteriors, keep_clean, score_documents
 from tests.llm.texts import SCHEMA, odd_documents
 
@@ -31,6 +33,25 @@ def test_held_out_labels(spark, data_root):
     assert share[1, 0] > 0.97 and share[0, 0] < 0.25 and share[1, 1] < 0.25
 
 
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    def count(posterior, shift):
+        return lambda shard: pa.table({"kind": ["bias"], "slot": pa.array([0], pa.int32()), "clean": [float(len(shard))],
+                                       "junk": [0.0], "toxic": [0.0]})
+
+    monkeypatch.setattr(weak_labels, "_learn_halves", count)
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('plain words of document ', id) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    assert weak_labels.fit_scorer(docs, labels).bias[0] == 5_000
+
+
+def test_each_half_is_judged_by_the_other():
+    rng = np.random.default_rng(1)
+    features = [np.unique(rng.integers(0, 50, 8)).astype("<i4").tobytes() for _ in range(60)]
+    shard = pa.table({"row_key": range(60), "pattern": [0] * 60, "features": pa.array(features, pa.binary())})
+    found = weak_labels._learn_halves(np.array([[0.98, 0.01, 0.01]]), np.zeros(3))(shard).to_pandas()
+    assert (found.kind == "bias").sum() == 2 and found.clean[found.kind == "held out"].sum() == 60
+
+
 @pytest.mark.parametrize("labelled", [0, 30])
 def test_odd_rows(spark, labelled):
     rng = random.Random(2)
