@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cormorant.functions import keyed_uniform
 from cormorant.operators.ordering import global_row_number
+from cormorant.operators.partitions import bounded_partitions
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def draw_column(df: DataFrame, seed: int, key: Iterable[str] | None = None,
 
 def number_repeats(df: DataFrame, name: str = "__repeat") -> DataFrame:
     """Number equal rows from 1, so that a keyed draw can tell them apart."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    distinct = bounded_partitions(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return distinct.withColumn(name, F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__n")
 
 
