@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cormorant.functions import flight_event_ts
+from cormorant.operators.partitions import distinct_rows
 from cormorant.plans.flights import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from cormorant.session import job_dir
 from cormorant.sources import table_stream
@@ -17,37 +18,29 @@ log = logging.getLogger(__name__)
 
 
 
-def row_key(cols) -> F.Column:
-    """A content key for exact-repeat detection: SHA-256 of the row as JSON."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
 def stored_flights(spark: SparkSession, table_path: str) -> DataFrame:
-    """The distinct records ingested so far, with their key, report date and batch."""
-    schema = f"{FLIGHTS_SCHEMA}, event_ts timestamp_ntz, __key string, reported_date date, batch bigint"
+    """The distinct records ingested so far, with their report date and batch."""
+    schema = f"{FLIGHTS_SCHEMA}, event_ts timestamp_ntz, reported_date date, batch bigint"
     return spark.read.schema(schema).parquet(table_path)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     """Append one batch's new distinct rows to the ingest table and return them.
 
-    Rows are keyed by content; repeats inside the batch collapse and rows
-    already stored by an earlier batch are removed by an anti join on the
-    key.  Repeats share their report time, so only the report dates of the
+    Repeats inside the batch collapse, and rows already stored by an earlier
+    batch are subtracted.  Repeats share their report time, so only the report dates of the
     batch are looked up for that, which lets Parquet skip the files of batches
     from other dates.  A replay after a failure rewrites the batch's folder
     instead of appending twice.
     """
     spark = batch.sparkSession
-    keyed = (batch.withColumns({"event_ts": flight_event_ts(), "__key": row_key(FLIGHT_COLUMNS),
-                                "reported_date": F.to_date("reported_at")})
-                  .dropDuplicates(["__key"]))
+    fresh = distinct_rows(batch.select(*FLIGHT_COLUMNS))
     if path_exists(spark, table_path):
         dates = batch.agg(F.to_date(F.min("reported_at")), F.to_date(F.max("reported_at"))).first()
         seen = stored_flights(spark, table_path).where(
             (F.col("batch") < batch_id) & F.col("reported_date").between(F.lit(dates[0]), F.lit(dates[1])))
-        keyed = keyed.join(seen.select("__key"), "__key", "left_anti")
-    write_batch(keyed, table_path, batch_id)
+        fresh = fresh.subtract(seen.select(*FLIGHT_COLUMNS))
+    write_batch(fresh.withColumns({"event_ts": flight_event_ts(), "reported_date": F.to_date("reported_at")}), table_path, batch_id)
     return stored_flights(spark, table_path).where(F.col("batch") == batch_id)
 
 
