@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cormorant.functions import flight_event_ts
 from cormorant.operators import clean, encode, evaluate, joins, models, ordering, profile, splits, tuning
 from cormorant.operators.evaluate import ExactAUCEvaluator, class1_score
+from cormorant.operators.partitions import bounded_partitions, distinct_rows
 from cormorant.session import job_dir, small_result
 from cormorant.sources import load_csv, load_table
 
@@ -154,7 +155,7 @@ FROM f GROUP BY 1
 
 def flights_monthly_carrier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly per-carrier flights, missing delays, mean delay, late share, duration and miles."""
-    fl = flights(spark, base_dir).dropDuplicates()
+    fl = distinct_rows(flights(spark, base_dir))
     d = F.col("delay")
     return fl.groupBy("carrier", "mon").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -177,7 +178,7 @@ FROM d GROUP BY carrier, mon
 
 def flights_route_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per route: flights, mean delay, distance and rank by mean delay within the origin."""
-    fl = flights(spark, base_dir).where(F.col("delay").isNotNull()).dropDuplicates()
+    fl = distinct_rows(flights(spark, base_dir).where(F.col("delay").isNotNull()))
     routes = fl.groupBy("org", "dest").agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
                                            F.max("mile").alias("mile"))
     w = Window.partitionBy("org").orderBy(F.col("avg_delay").desc())
@@ -238,7 +239,7 @@ SELECT tailnum, event_ts AS last_event_ts, org, dest, carrier, flight FROM r WHE
 
 def flights_first_unique_dest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per plane, the earliest destination it flew to exactly once (null if none)."""
-    fl = (flights(spark, base_dir).where(F.col("tailnum").isNotNull()).dropDuplicates()
+    fl = (distinct_rows(flights(spark, base_dir).where(F.col("tailnum").isNotNull()))
           .withColumn("event_ts", flight_event_ts()))
     return sequences_first_unique(fl, "tailnum", [F.col("event_ts"), F.col("reported_at")], "dest",
                                   "first_unique_dest")
@@ -334,7 +335,7 @@ def flights_departure_overtakes(spark: SparkSession, base_dir: str, limit: int =
     count.
     """
     from cormorant.operators.sequences import count_overtakes
-    fl = (flights(spark, base_dir).where(F.col("delay").isNotNull()).dropDuplicates()
+    fl = (distinct_rows(flights(spark, base_dir).where(F.col("delay").isNotNull()))
           .withColumn("flight_date", F.make_date(F.lit(2024), F.col("mon"), F.col("dom"))))
     by = ["org", "flight_date"]
     sched = Window.partitionBy(*by).orderBy("depart", "carrier", "flight", "dest", "reported_at")
