@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from cormorant.operators import recommend, tuning
@@ -44,6 +45,26 @@ def test_unseen_items_only_and_the_best_of_them(spark, watched):
             assert [s for *_, s in rows] == pytest.approx(sorted(scores[user], reverse=True)[:n], abs=1e-5)
 
 
+def test_zeros_are_left_out_of_the_implicit_fit(spark, monkeypatch):
+    rows = [(u, i, (u * i) % 7 if u < 20 and i < 15 and (u + i) % 5 == 0 else 0) for u in range(24) for i in range(18)]
+    train = spark.createDataFrame(rows, "user_id int, song_id int, plays bigint").persist()
+    whole = recommend.als("user_id", "song_id", "plays", 3, 5, 0.05, True, 20.0, False).fit(train)
+    seen, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, df, *a: seen.append(df.count()) or fit(self, df, *a))
+    model = recommend.fit_als_implicit(train, "user_id", "song_id", "plays", 3, 5, 0.05, 20.0)
+    assert seen[0] <= sum(n > 0 for *_, n in rows) + 24 + 18
+    for name in ("userFactors", "itemFactors"):
+        expected, got = ({r.id: list(r.features) for r in getattr(m, name).collect()} for m in (whole, model))
+        assert set(got) == set(expected)
+        assert all(got[k] == pytest.approx(expected[k], abs=1e-4) for k in expected)
+
+
+def test_rank_error_counts_all_scored_rows(spark):
+    rows = spark.createDataFrame([(1, 0.0, 0.9), (1, 2.0, 0.5), (1, 0.0, 0.1), (2, 1.0, 0.3), (3, None, 0.2)], "u int, w double, s double")
+    assert recommend.expected_rank_error(rows, "u", "w", "s", "n").first().asDict() == {"rank_error": pytest.approx(1 / 3), "n": 5}
+    assert recommend.expected_rank_error(rows.limit(0), "u", "w", "s", "n").first().asDict() == {"rank_error": None, "n": 0}
+
+
 def test_rank_error_of_held_out_movies_beats_chance(spark, watched):
     fit = lambda train: recommend.fit_als_implicit(train, "user_id", "movie_id", "watched", rank=4)
     assert movies.watched_rank_error(watched, fit).first()["rank_error"] < 0.3
