@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cormorant.llm.hash_exchange import row_key
@@ -59,9 +59,14 @@ def _shares(words: Words) -> dict[str, np.ndarray]:
     same = (words.hashes[1:] == words.hashes[:-1]) & (documents[1:] == documents[:-1])
     echoes = np.bincount(documents[1:][same], minlength=len(n_words))
 
+    some = np.flatnonzero(n_words)
+    spans = list(zip(some.tolist(), words.starts[words.first[some]].tolist(), words.ends[words.first[some + 1] - 1].tolist()))
+
     def count(kind: np.ndarray) -> np.ndarray:
-        total = np.append(0, np.cumsum(kind[words.data]))
-        return np.bincount(documents, weights=total[words.ends] - total[words.starts], minlength=len(n_words))
+        found, total = kind[words.data], np.zeros(len(n_words))
+        for i, start, end in spans:
+            total[i] = np.count_nonzero(found[start:end])
+        return total
 
     letters = count(_LETTER)
     return {"repetition": _share(echoes, n_words), "signs": _share(count(_SIGN), n_words),
@@ -131,10 +136,42 @@ def hashed_features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarr
         parts.append(mix((np.sqrt(np.minimum(share, 2)) * 10).astype(np.uint64) + np.uint64(1000 * (k + 1))))
         documents.append(np.arange(n))
     slots = (np.concatenate(parts) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    both = np.unique(np.concatenate(documents) << FEATURE_BITS | slots)
+    both = np.sort(np.concatenate(documents) << FEATURE_BITS | slots)
+    both = both[np.diff(both, prepend=-1) != 0]
     return both & ((1 << FEATURE_BITS) - 1), np.searchsorted(both >> FEATURE_BITS, np.arange(n + 1))
 
 
+def _pack(features: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each document's sorted features in two bytes each, after the places where their upper bits grow."""
+    low = (features & 0xFFFF).astype("<u2")
+    steps = np.arange(1, 1 << FEATURE_BITS >> 16) << 16
+    return pa.array([np.searchsorted(features[a:b], steps).astype("<u4").tobytes() + low[a:b].tobytes()
+                     for a, b in zip(first.tolist(), first[1:].tolist())], pa.binary())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """The features that :func:`_pack` has packed."""
+    steps = (1 << FEATURE_BITS >> 16) - 1
+    features = np.frombuffer(packed, "<u2", offset=4 * steps).astype("<i4")
+    for place in np.frombuffer(packed, "<u4", steps).tolist():
+        features[place:] += 1 << 16
+    return features
+
+
+def _sums(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per document (rows) and class (columns), the sum of its features' weights; ``weights`` has a row per class."""
+    out, some = np.zeros((len(first) - 1, len(weights))), np.flatnonzero(np.diff(first))
+    if len(some):
+        for k, own in enumerate(weights):
+            out[some, k] = np.add.reduceat(own[features], first[some])
+    return out
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
+
+
 @dataclass
 class LinearScorer:
     """Weights of hashed features for each class, and the least probability of being clean to be accepted."""
@@ -144,10 +181,7 @@ class LinearScorer:
     least_clean: float = 0.5
 
     def probabilities(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        total = np.cumsum(np.vstack([np.zeros((1, len(CLASSES))), self.weights[features]]), axis=0)
-        scores = total[first[1:]] - total[first[:-1]] + self.bias
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
+        return _softmax(_sums(self.weights.T, features, first) + self.bias)
 
 
 def train_scorer(rows: list[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 200,
@@ -158,28 +192,38 @@ def train_scorer(rows: list[np.ndarray], labels: np.ndarray, steps: int = 600, b
     classes apart even in long documents.  Features of fewer than
     ``least_documents`` training documents are left out.
     """
-    common = np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=1 << FEATURE_BITS) >= least_documents
-    place, size = np.cumsum(common) - 1, np.count_nonzero(common)
-    rows = [place[r[common[r]]] for r in rows]
-    scorer = LinearScorer(np.zeros((size, len(CLASSES))), np.log(labels.sum(axis=0) + 1))
-    squares = np.full((size, len(CLASSES)), 1e-4)
-    rng = np.random.default_rng(0)
-    order = rng.permutation(len(rows))
+    order = np.random.default_rng(0).permutation(len(rows))
+    labels, size = labels[order], np.array([len(rows[i]) for i in order], dtype=np.int64)
+    features = np.concatenate([*(rows[i] for i in order), np.empty(0, np.int32)])
+    common = np.bincount(features, minlength=1 << FEATURE_BITS) >= least_documents
+    kept = common[features]
+    first = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(size))]
+    features = (np.cumsum(common) - 1)[features[kept]]
+    weights = np.zeros((len(CLASSES), np.count_nonzero(common)))
+    squares, bias = np.full(weights.shape, 1e-4), np.log(labels.sum(axis=0) + 1)
+    step, rate = np.empty(weights.shape), np.empty(weights.shape)
     for at in range(steps if rows else 0):
-        chosen = order[np.arange(at * batch, (at + 1) * batch) % len(rows)]
-        first = np.cumsum([0, *(len(rows[i]) for i in chosen)])
-        features = np.concatenate([rows[i] for i in chosen])
-        error = (scorer.probabilities(features, first) - labels[chosen]) / len(chosen)
-        spread = np.repeat(error, np.diff(first), axis=0)
-        step = np.stack([np.bincount(features, spread[:, k], size) for k in range(len(CLASSES))], axis=1)
-        squares += step ** 2
-        rate = 0.1 / np.sqrt(squares)
-        moved = scorer.weights - rate * step
-        scorer.weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
-        scorer.bias -= 0.1 * error.sum(axis=0)
-    weights = np.zeros((1 << FEATURE_BITS, len(CLASSES)))
-    weights[common] = scorer.weights
-    return LinearScorer(weights, scorer.bias)
+        chosen = np.arange(at * batch, (at + 1) * batch) % len(rows)
+        runs = np.split(chosen, np.flatnonzero(np.diff(chosen) < 0) + 1)
+        used = [features[first[r[0]]:first[r[-1] + 1]] for r in runs]
+        used = used[0] if len(used) == 1 else np.concatenate(used)
+        length = first[chosen + 1] - first[chosen]
+        error = _softmax(_sums(weights, used, np.append(0, np.cumsum(length))) + bias) - labels[chosen]
+        error /= len(chosen)
+        for k in range(len(CLASSES) - 1):
+            step[k] = np.bincount(used, np.repeat(error[:, k], length), weights.shape[1])
+        np.negative(step[:-1].sum(axis=0), out=step[-1])  # a document's errors add up to zero
+        np.multiply(step, step, out=rate)
+        squares += rate
+        np.divide(0.1, np.sqrt(squares, out=rate), out=rate)
+        step *= rate
+        weights -= step
+        rate *= penalty
+        weights -= np.clip(weights, -rate, rate, out=step)
+        bias -= 0.1 * error.sum(axis=0)
+    out = np.zeros((1 << FEATURE_BITS, len(CLASSES)))
+    out[common] = weights.T
+    return LinearScorer(out, bias)
 
 
 def _votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -202,19 +246,25 @@ def _votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "row_key", F.coalesce("reviewer", F.lit(NO_VOTE)).alias("reviewer"), "votes").checkpoint()
 
 
-def _training_features(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Hashed features (packed as bytes) of the chosen rows (row_key, pattern)."""
+def _training_features(docs: DataFrame, chosen: DataFrame, shards: int) -> DataFrame:
+    """Packed features of the chosen rows (row_key, pattern), with the shard of each.
+
+    Both tables are dealt by shard together, and a window brings each row its
+    pattern, so that the features travel once, and the texts not at all.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                features, first = hashed_features(texts, split_words(texts))
-                packed = [features[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(packed, pa.binary())],
-                                                 ["row_key", "pattern", "features"])
+                packed = _pack(*hashed_features(texts, split_words(texts)))
+                yield pa.RecordBatch.from_arrays([part.column(0), packed], ["row_key", "features"])
 
-    rows = docs.select(row_key().alias("row_key"), "text").join(chosen, "row_key")
-    return rows.select("row_key", "pattern", "text").mapInArrow(pack, "row_key bigint, pattern int, features binary")
+    shard = F.pmod(F.xxhash64("row_key"), F.lit(shards))
+    rows = docs.select(row_key().alias("row_key"), "text").mapInArrow(pack, "row_key bigint, features binary")
+    both = rows.withColumn("pattern", F.lit(None).cast("int")).unionByName(chosen, allowMissingColumns=True)
+    both = both.withColumn("shard", shard).repartition(2 * shards, "shard")
+    known = both.withColumn("pattern", F.max("pattern").over(Window.partitionBy("shard", "row_key")))
+    return known.where("features IS NOT NULL AND pattern IS NOT NULL")
 
 
 def _learn_halves(posterior: np.ndarray, shift: np.ndarray) -> Callable[[pa.Table], pa.Table]:
@@ -226,8 +276,9 @@ def _learn_halves(posterior: np.ndarray, shift: np.ndarray) -> Callable[[pa.Tabl
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("row_key")
-        packed, labels = shard["features"].to_pylist(), posterior[shard["pattern"].to_numpy()]
-        rows, half = [np.frombuffer(x, "<i4") for x in packed], np.array([zlib.crc32(x) & 1 for x in packed])
+        labels = posterior[shard["pattern"].to_numpy()]
+        rows = [_unpack(x.as_py()) for x in shard["features"]]
+        half = np.array([zlib.crc32(x) & 1 for x in rows])
         found = []
         for own in np.unique(half):
             scorer = train_scorer([r for r, h in zip(rows, half) if h == own], labels[half == own])
@@ -276,8 +327,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, may_lose: float = 0.01) -> Li
                                   "reviewer int, votes binary, pattern int")
     chosen = voted.join(F.broadcast(known), ["reviewer", "votes"]).select("row_key", "pattern").dropDuplicates(["row_key"])
     shards = -(-int(counts[sure].sum()) // SHARD_DOCUMENTS)
-    shard = F.pmod(F.xxhash64("row_key"), F.lit(max(shards, 1))).alias("shard")
-    learnt = _training_features(docs, chosen).groupBy(shard).applyInArrow(
+    learnt = _training_features(docs, chosen, max(shards, 1)).groupBy("shard").applyInArrow(
         _learn_halves(posterior, shift), "kind string, slot int, clean double, junk double, toxic double")
     total = learnt.groupBy("kind", "slot").agg(F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in CLASSES)).toArrow()
     kind, slot = np.array(total["kind"].to_pylist(), dtype=object), total["slot"].to_numpy()

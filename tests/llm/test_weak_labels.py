@@ -46,12 +46,28 @@ def test_every_labelled_document_is_learned_from(spark, monkeypatch):
 
 def test_each_half_is_judged_by_the_other():
     rng = np.random.default_rng(1)
-    features = [np.unique(rng.integers(0, 50, 8)).astype("<i4").tobytes() for _ in range(60)]
-    shard = pa.table({"row_key": range(60), "pattern": [0] * 60, "features": pa.array(features, pa.binary())})
+    features = [np.unique(rng.integers(0, 50, 8)) for _ in range(60)]
+    packed = weak_labels._pack(np.concatenate(features), np.cumsum([0, *map(len, features)]))
+    shard = pa.table({"row_key": range(60), "pattern": [0] * 60, "features": packed})
     found = weak_labels._learn_halves(np.array([[0.98, 0.01, 0.01]]), np.zeros(3))(shard).to_pandas()
     assert (found.kind == "bias").sum() == 2 and found.clean[found.kind == "held out"].sum() == 60
 
 
+def test_packed_features_come_back():
+    rows = [[], [0, 5, 65_535, 65_536], [131_072], [7, 200_000, 262_143]]
+    packed = weak_labels._pack(np.concatenate(rows).astype(int), np.cumsum([0, *map(len, rows)]))
+    assert [weak_labels._unpack(x).tolist() for x in packed.to_pylist()] == rows
+
+
+def test_features_are_dealt_once_and_texts_never(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('plain words of document ', id) AS text")
+    chosen = docs.select(weak_labels.row_key().alias("row_key"), F.lit(0).alias("pattern")).checkpoint()
+    rows = weak_labels._training_features(docs, chosen, 3)
+    plan = rows.groupBy("shard").count()._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 100 and plan.count("Exchange") == 1
+    assert all("text#" not in line for line in plan.splitlines() if "Exchange" in line)
+
+
 @pytest.mark.parametrize("labelled", [0, 30])
 def test_odd_rows(spark, labelled):
     rng = random.Random(2)
