@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from cormorant.operators import partitions, splits
+from cormorant.operators import partitions, splits, tuning
 from cormorant.plans import flights
 from cormorant.streaming import flights as flight_streams
 
@@ -31,6 +32,22 @@ def test_classifiers_learn_from_bounded_partitions(spark, small_dir, monkeypatch
         rows.unpersist()
 
 
+def test_models_are_tuned_on_all_cores(spark, monkeypatch):
+    seen = []
+
+    def fold_metrics(train, held_out, estimator, evaluator, grid, pool):
+        seen.append((train.groupBy(F.spark_partition_id()).count().count(), largest_partition(train)))
+        raise InterruptedError
+
+    monkeypatch.setattr(partitions, "TASK_ROWS", 100)
+    monkeypatch.setattr(tuning, "_fold_metrics", fold_metrics)
+    one = spark.range(0, 20_000, 1, 1)
+    with pytest.raises(InterruptedError):
+        tuning.cross_validate(one, None, None)
+    cores = spark.sparkContext.defaultParallelism
+    assert seen[0][0] == cores and seen[0][1] < 1.2 * 20_000 / cores
+
+
 def test_records_that_differ_by_microseconds_are_both_ingested(spark, out_dir):
     row = "1 AS mon, 2 AS dom, 3 AS dow, 'AA' AS carrier, 4 AS flight, null AS tailnum, 'PDX' AS org, 'SEA' AS dest, " \
           "100 AS mile, 9.5D AS depart, 30 AS duration, 5 AS delay"
