flights_departure_overtakes: count passed flights with running maxima instead of joins

Symptom: the job wrote 670 MB of shuffle data and read 1036 MB for 3.8 million flights, far more than the table holds.
Evidence: the plan had 14 exchanges and 4 sort-merge joins, since counting overtakes joined the numbered flights to themselves and so scanned, deduplicated and numbered them twice.
Fix: count_overtakes keeps the latest departures among the earlier-scheduled flights as running maxima, in the partitions by origin and day that the positions need anyway; nothing is joined or broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 500 s, shuffle 6.45 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.52 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 571 -> 705 MB; at 6 GB of input CPU 5182 -> 2220 s, shuffle 38.51 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1195 -> 525 s, shuffle 6.35 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.52 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 571 -> 705 MB.

@@ -10,6 +10,8 @@ distinct values.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -199,25 +201,23 @@ def count_overtakes(df: DataFrame, by: Sequence[str], actual: str, sched: str, l
 
     ``sched`` and ``actual`` are 1-based positions.  A group where some
     row moved up more than ``limit`` places is flagged and its count is
-    null.  Otherwise an element scheduled at p can only be passed by rows
-    now at actual positions max(p - limit + 1, 1) .. a - 1, so each row
-    explodes that short range and an equi-join on (group, position) finds
-    who stands there; the total range length is linear in the rows.
+    null.  In any other group a row passes ``limit`` earlier-scheduled rows
+    at most, so it is enough to know the ``limit`` latest to leave of those.
+    They are kept as running maxima in scheduled order: each one hands the
+    smaller value on to the next.  All of it takes one pass over the groups.
+    A group with a null key has no pairs.
     """
-    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias(rows_col),
-                                (F.max(F.col(sched) - F.col(actual)) > limit).alias(flag_col))
-    calm = df.join(stats.where(~F.col(flag_col)).select(*by), list(by), "left_semi")
-    lo = F.greatest(F.col(sched) - F.lit(limit - 1), F.lit(1))
-    hi = F.col(actual) - 1
-    probes = calm.where(hi >= lo).select(*by, F.col(sched).alias("__mine"),
-                                         F.explode(F.sequence(lo, hi)).alias("__at"))
-    standing = calm.select(*by, F.col(actual).alias("__at"), F.col(sched).alias("__other"))
-    passed = (probes.join(standing, [*by, "__at"]).where(F.col("__other") > F.col("__mine"))
-                    .groupBy(*by).agg(F.count(F.lit(1)).alias("__c")))
-    return (stats.join(passed, list(by), "left")
-                 .select(*by, rows_col,
-                         F.when(~F.col(flag_col), F.coalesce(F.col("__c"), F.lit(0))).cast("bigint").alias(count_col),
-                         flag_col))
+    earlier = Window.partitionBy(*by).orderBy(sched).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.select(*by, sched, actual, F.col(actual).alias("__left"), F.lit(0).alias("__passed"))
+    for _ in range(limit):
+        rows = rows.withColumn("__latest", F.max("__left").over(earlier)).withColumns({
+            "__passed": F.col("__passed") + F.when(F.col("__latest") > F.col(actual), 1).otherwise(0),
+            "__left": F.when(F.col("__left") < F.col("__latest"), F.col("__left")).otherwise(F.col("__latest"))})
+    keyed = reduce(and_, [F.col(b).isNotNull() for b in by])
+    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias(rows_col), F.sum("__passed").alias("__pairs"),
+                                  (F.max(F.col(sched) - F.col(actual)) > limit).alias(flag_col))
+    return stats.select(*by, rows_col, F.when(~F.col(flag_col), F.when(keyed, F.col("__pairs")).otherwise(0)).alias(count_col),
+                        flag_col)
 
 
 def circular_shift(df: DataFrame, by: Sequence[str], pos: str, k: int) -> DataFrame:

@@ -176,6 +176,26 @@ def test_count_overtakes_examples_and_brute_force(spark):
         assert got[k][0] == want, (k, ps)
 
 
+def test_count_overtakes_for_any_limit(spark):
+    lists = {str(p): list(p) for n in range(1, 6) for p in itertools.permutations(range(1, n + 1))}
+    for limit in (0, 1, 3, 4):
+        out = as_dict(sequences.count_overtakes(queue(spark, lists), ["k"], "a", "p", limit), "k", "overtakes")
+        assert out == {k: overtakes_brute(ps, limit) for k, ps in lists.items()}
+
+
+def test_count_overtakes_finds_no_pairs_under_a_null_key(spark):
+    rows = [("x", None, 1, 2), ("x", None, 2, 1), (None, 7, 1, 4), (None, 7, 2, 1), (None, 7, 3, 2), (None, 7, 4, 3), ("x", 7, 1, 2), ("x", 7, 2, 1)]
+    df = spark.createDataFrame(rows, "k string, day int, a int, p int")
+    out = sequences.count_overtakes(df, ["k", "day"], "a", "p", 2).collect()
+    assert {tuple(r) for r in out} == {("x", None, 2, 0, False), (None, 7, 4, None, True), ("x", 7, 2, 1, False)}
+    assert sequences.count_overtakes(df.limit(0), ["k", "day"], "a", "p", 2).collect() == []
+
+
+def test_count_overtakes_shuffles_rows_once(spark):
+    plan = sequences.count_overtakes(queue(spark, {"x": [2, 1]}), ["k"], "a", "p")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_drop_nth_latest(spark):
     df = spark.createDataFrame([("u", 1), ("u", 2), ("u", 3), ("w", 1)], "k string, t int")
     out = sequences.drop_nth_latest(df, ["k"], [F.col("t").desc()], 1).collect()
