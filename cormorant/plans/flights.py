flights_ground_time_report: sum flights into cells once and fit both models on those

Symptom: the report went over all flights again for every step: both model fits, the held-out error and the counts.
Evidence: single flights were cached, and each pass of a fit grouped them anew by origin, bucket and distance; for 3.8 million flights that came to 186 MB of shuffle data written and 137 MB read.
Fix: one grouping gives the number and minutes of each cell, in all and for the training flights, and the squares that the held-out error needs; it is cached instead of the flights. The model's effects, 4096 at most, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 394 s, shuffle 0.85 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 0.54 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 2449 -> 792 s, shuffle 4.17 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 2.67 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1107 -> 101 MB; with hot keys, at 1 GB of input CPU 604 -> 419 s, shuffle 0.83 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 0.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -557,15 +557,34 @@ def ground_time_model(flights_by_cell: DataFrame) -> tuple[DataFrame, DataFrame,
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """Flights of one origin, bucket and distance count as one row with their number as weight; the fit is the same."""
+    """Flights of one origin, bucket and distance as one row: their number and minutes, in all and for either split."""
+    minutes, train = F.col("duration").cast("double"), F.col("split") == "train"
     return rows.groupBy("org", "depart_bucket", "km").agg(
-        F.avg("duration").alias("duration"), F.count(F.lit(1)).cast("double").alias("flights"))
+        F.count(F.lit(1)).alias("flights"), F.sum(minutes).alias("minutes"),
+        F.count_if(train).alias("train_flights"), F.sum(F.when(train, minutes)).alias("train_minutes"),
+        F.sum(F.when(~train, minutes * minutes)).alias("test_squares"))
+
+
+def _weighted(cells: DataFrame, flights: str, minutes: str) -> DataFrame:
+    """Cells with their mean duration, and their number of flights as weight; the fit is that of the single flights."""
+    return cells.where(F.col(flights) > 0).select(
+        "org", "depart_bucket", "km", (F.col(minutes) / F.col(flights)).alias("duration"), F.col(flights).cast("double").alias("flights"))
+
+
+def _held_out_error(modelled: DataFrame) -> float | None:
+    """Root mean squared error of the modelled cells over their test flights."""
+    flights = F.col("flights") - F.col("train_flights")
+    minutes = F.col("minutes") - F.coalesce("train_minutes", F.lit(0.0))
+    guess = F.col("ground_minutes") + F.col("minutes_per_km") * F.col("km")
+    squares = F.coalesce("test_squares", F.lit(0.0)) - 2 * guess * minutes + guess * guess * flights
+    return modelled.select(F.sqrt(F.try_divide(F.greatest(F.sum(squares), F.lit(0.0)), F.sum(flights)))).first()[0]
 
 
 def _modelled(rows: DataFrame, model: tuple[DataFrame, DataFrame, float, float]) -> DataFrame:
+    """Rows with their modelled ground time; the effects are broadcast, since the solver takes 4096 of them at most."""
     orgs, buckets, per_km, intercept = model
     ground = F.lit(intercept) + F.col("org_effect") + F.col("depart_bucket_effect")
-    return rows.join(orgs, "org").join(buckets, "depart_bucket").withColumns(
+    return rows.join(F.broadcast(orgs), "org").join(F.broadcast(buckets), "depart_bucket").withColumns(
         {"ground_minutes": ground, "minutes_per_km": F.lit(per_km)})
 
 
@@ -577,14 +596,13 @@ def flights_ground_time_report(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = delay_features(flights(spark, base_dir)).where("depart BETWEEN 0 AND 24")
     bucket = F.least(F.floor(F.col("depart") / 3), F.lit(7)).cast("int")
     tagged = splits.assign_split(feats.withColumn("depart_bucket", bucket), {"train": 0.8, "test": 0.2}, SPLIT_SEED)
-    rows = tagged.select("org", "depart_bucket", "km", "duration", "split").persist(StorageLevel.MEMORY_AND_DISK)
-    test = _modelled(rows.where("split = 'test'"), ground_time_model(_cells(rows.where("split = 'train'"))))
-    error = F.col("ground_minutes") + F.col("minutes_per_km") * F.col("km") - F.col("duration")
-    log.info("ground time: error of %s minutes on held-out flights", test.select(F.sqrt(F.avg(error * error))).first()[0])
-    counts = rows.groupBy("org", "depart_bucket").agg(F.count(F.lit(1)).alias("flights"))
-    out = _modelled(counts, ground_time_model(_cells(rows))).select(
+    cells = _cells(tagged).persist(StorageLevel.MEMORY_AND_DISK)
+    error = _held_out_error(_modelled(cells, ground_time_model(_weighted(cells, "train_flights", "train_minutes"))))
+    log.info("ground time: error of %s minutes on held-out flights", error)
+    counts = cells.groupBy("org", "depart_bucket").agg(F.sum("flights").alias("flights"))
+    out = _modelled(counts, ground_time_model(_weighted(cells, "flights", "minutes"))).select(
         "org", "depart_bucket", "flights", "ground_minutes", "minutes_per_km")
-    return small_result(out, (rows,))
+    return small_result(out, (cells,))
 
 
 def flights_plane_age_delay_report(spark: SparkSession, base_dir: str, band_years: int = 5) -> DataFrame:

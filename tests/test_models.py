@@ -147,6 +147,39 @@ def test_ground_time_is_plain_least_squares(spark, small_dir):
     assert errors.groupby(rows.org).sum().abs().max() < 1e-3 and errors.groupby(rows.bucket).sum().abs().max() < 1e-3
 
 
+def ground_time_rows(spark):
+    """Flights of two origins, some of them repeated, and a distance that only one split has."""
+    rows = [(org, bucket, float(km), 30 + km // 10 + 5 * bucket + noise, split) for org in "AB" for bucket in (0, 7) for km in (100, 250, 900)
+            for noise, split in ((-3, "train"), (4, "train"), (4, "train"), (1, "test"), (1, "test"))]
+    rows += [("A", 7, 1200.0, 180, "test"), ("B", 0, 1300.0, 170, "train")]
+    return spark.createDataFrame(rows, "org string, depart_bucket int, km double, duration int, split string")
+
+
+def test_ground_time_cells_stand_for_all_flights(spark):
+    rows = ground_time_rows(spark)
+    cells = flights._cells(rows)
+    for kept, names in ((rows, ("flights", "minutes")), (rows.where("split = 'train'"), ("train_flights", "train_minutes"))):
+        want = kept.groupBy("org", "depart_bucket", "km").agg({"duration": "avg", "*": "count"})
+        got = flights._weighted(cells, *names).select("org", "depart_bucket", "km", "duration", "flights")
+        assert {tuple(r) for r in got.collect()} == {
+            (r.org, r.depart_bucket, r.km, r["avg(duration)"], r["count(1)"]) for r in want.collect()}
+
+
+def test_ground_time_error_is_that_of_single_test_flights(spark):
+    rows = ground_time_rows(spark)
+    modelled = flights._cells(rows).selectExpr("*", "31.5 + 4 * depart_bucket AS ground_minutes", "0.11 AS minutes_per_km")
+    errors = [r.duration - 31.5 - 4 * r.depart_bucket - 0.11 * r.km for r in rows.where("split = 'test'").collect()]
+    assert abs(flights._held_out_error(modelled) - np.sqrt(np.mean(np.square(errors)))) < 1e-9
+    assert flights._held_out_error(modelled.where("flights = train_flights")) is None
+
+
+def test_ground_time_sums_single_flights_once(spark, small_dir, monkeypatch):
+    read, summed = [], flights._cells
+    monkeypatch.setattr(flights, "_cells", lambda rows: read.append(rows) or summed(rows))
+    flights.flights_ground_time_report(spark, small_dir)
+    assert len(read) == 1
+
+
 def test_spam_stream_scores_every_message_once(spark, small_dir, out_dir):
     rows = spark.read.parquet(os.path.join(small_dir, "messages.parquet"))
     src, target = os.path.join(out_dir, "src"), os.path.join(out_dir, "scores")
