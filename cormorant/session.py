flights_csv_load: count records while they are written, without reading the files again

Symptom: loading text read every file twice, and each task sorted all rows of its file before it wrote them.
Evidence: a stage of its own parsed all 3.9 million records only to count them; the sort that puts good before damaged records took 101 MB in a task.
Fix: an observation counts the records on their way to the tables, and good and damaged ones are written side by side. Loads do this in a session of their own, since Spark can't send some fitted models to executors from a session that has observed rows. messages_csv_load and movie_ratings_predicted_actual load their text the same way; they were compared, not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.89 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 0 MB; at 6 GB of input CPU 2510 -> 2190 s, shuffle 0.00 -> 0.00 GB, spill 9.50 -> 0.00 GB, read 40.41 -> 23.34 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1007 -> 0 MB; with hot keys, at 1 GB of input CPU 615 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 3.88 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 671 -> 0 MB.

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -61,6 +62,20 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session with the settings of ``spark``, but for those given.
+
+    PySpark points ``RDD.toDF`` to each new session; here it stays with the one it had.
+    """
+    to_df = RDD.toDF
+    side = spark.newSession()
+    RDD.toDF = to_df
+    for key, value in (spark.conf.getAll | settings).items():
+        if side.conf.isModifiable(key):
+            side.conf.set(key, value)
+    return side
+
+
 class StoredTable:
     """Rows written once to a fresh folder of the shared directory, for loops that reuse them.
 

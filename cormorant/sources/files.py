@@ -10,10 +10,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cormorant.session import side_session
+
 #: Delimited text that keeps every value: quotes are doubled inside quoted text, which may run over several lines; blanks
 #: stay, and only an empty field without quotes is null (the reader needs a text for null that no field has).
 EXACT_CSV = {"nullValue": "\u0000", "escape": '"', "multiLine": "true", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
@@ -70,21 +72,30 @@ def load_csv(spark: SparkSession, path: str, schema: str, out_dir: str, sep: str
     """Load delimited text into a typed table, and set damaged records aside.
 
     An empty field is null, as is one with ``null_value``.  A record is damaged if it has too few or too many fields, or one that doesn't fit its type.  One pass over the
-    files (and another one to count their records) writes the loaded rows to ``<out_dir>/damaged=false`` and the damaged records, as text in the
+    files writes the loaded rows to ``<out_dir>/damaged=false`` and the damaged records, as text in the
     column ``record``, to ``<out_dir>/damaged=true``.  Raises an error if the two don't add up to the
     records read.  Returns the loaded rows.  Records may run over several lines, so that a file
     is read by one task: large exports should come as many files.
     """
-    reader = lambda columns: spark.read.schema(columns).options(**EXACT_CSV).csv(
+    read = _load_session(spark).read.schema(f"{schema}, record string").options(**EXACT_CSV).csv(
         path, sep=sep, header=header, nullValue=null_value, columnNameOfCorruptRecord="record")
-    read = reader(f"{schema}, record string").withColumn("damaged", F.col("record").isNotNull())
-    read.write.mode("overwrite").partitionBy("damaged").parquet(out_dir)
-    return _reconciled(spark, f"{schema}, record string", out_dir, "damaged", reader(schema).count()).drop("record")
+    return _stored(spark, read.withColumn("damaged", F.col("record").isNotNull()), "damaged", out_dir).drop("record")
+
+
+def _load_session(spark: SparkSession) -> SparkSession:
+    """A session for one load, which writes good and bad records side by side, so that tasks needn't sort them.
+
+    Spark can't send some fitted models to its executors once their session has counted rows with an
+    observation.  So loads count theirs in a session of their own.
+    """
+    return side_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"})
 
 
-def _reconciled(spark: SparkSession, schema: str, out_dir: str, flag: str, records: int) -> DataFrame:
-    """The good rows of a load, once good and bad ones add up to the number of records in the files."""
-    stored = spark.read.schema(f"{schema}, {flag} boolean").parquet(out_dir)
+def _stored(spark: SparkSession, read: DataFrame, flag: str, out_dir: str) -> DataFrame:
+    """Write records to a folder for each value of ``flag``; the good ones, once both add up to the records read."""
+    seen = Observation()
+    read.observe(seen, F.count(F.lit(1)).alias("records")).write.mode("overwrite").partitionBy(flag).parquet(out_dir)
+    records, stored = seen.get["records"], spark.read.schema(read.schema).parquet(out_dir)
     if stored.count() != records:
         raise RuntimeError(f"{records} records read, but {stored.count()} stored under {out_dir}")
     return stored.where(~F.col(flag)).drop(flag)
@@ -109,10 +120,8 @@ def load_text_records(spark: SparkSession, path: str, sep: str, fields: list[tup
     with the fields that could be read.  Raises an error if they don't add up to the lines read.
     """
     incomplete = ~reduce(and_, [F.col(name).isNotNull() for name, _ in fields])
-    read = read_text_records(spark, path, sep, fields).withColumn("incomplete", incomplete)
-    read.write.mode("overwrite").partitionBy("incomplete").parquet(out_dir)
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields)
-    return _reconciled(spark, schema, out_dir, "incomplete", spark.read.text(path).count())
+    read = read_text_records(_load_session(spark), path, sep, fields).withColumn("incomplete", incomplete)
+    return _stored(spark, read, "incomplete", out_dir)
 
 
 def _quote(sep: str) -> str:

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -98,3 +100,39 @@ def test_incomplete_lines_are_set_aside(spark, out_dir):
     rows = load_text_records(spark, path, ",", fields, f"{out_dir}/loaded")
     assert sorted(map(tuple, rows.collect())) == [(1, 10, 4.5), (5, 14, 2.0)]
     assert spark.read.parquet(f"{out_dir}/loaded/incomplete=true").count() == 3
+
+
+def bytes_read(spark):
+    return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_loads_read_their_files_once(spark, out_dir):
+    path = os.path.join(out_dir, "rows.csv")
+    with open(path, "w") as f:
+        f.write("id,text\n" + f"1,{'x' * 90}\n" * 40_000)
+    for name, load in (("csv", lambda to: load_csv(spark, path, "id int, text string", to)),
+                       ("text", lambda to: load_text_records(spark, path, ",", [("id", "int"), ("text", "string")], to))):
+        before = bytes_read(spark)
+        rows = load(os.path.join(out_dir, name))
+        assert os.path.getsize(path) <= bytes_read(spark) - before < 1.5 * os.path.getsize(path)
+        assert rows.count() == 40_000
+
+
+def test_loads_of_no_records(spark, out_dir):
+    path = os.path.join(out_dir, "empty.csv")
+    for text in ("", "id,text\n"):
+        with open(path, "w") as f:
+            f.write(text)
+        assert load_csv(spark, path, "id int, text string", f"{out_dir}/csv").collect() == []
+    with open(path, "w"):
+        assert load_text_records(spark, path, ",", [("id", "int")], f"{out_dir}/text").collect() == []
+
+
+def test_models_run_after_a_load(spark, out_dir):
+    with open(os.path.join(out_dir, "rows.csv"), "w") as f:
+        f.write("x,label\n" + "".join(f"{i},{i % 3 // 2}\n" for i in range(60)))
+    loaded = load_csv(spark, f"{out_dir}/rows.csv", "x double, label double", f"{out_dir}/loaded")
+    for rows in (loaded, spark.sparkContext.parallelize([(1.0, 0.0), (2.0, 1.0), (3.0, 0.0)]).toDF("x double, label double")):
+        features = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+        scored = LogisticRegression(maxIter=2).fit(features).transform(features)
+        assert scored.select("prediction").localCheckpoint().count() == rows.count()
